@@ -27,10 +27,7 @@ from pyspark.sql import types as T
 # Characters stripped from both ends of ecosystems, names and versions: the
 # characters Python's str.isspace() accepts (white space and the \x1c-\x1f
 # separators), plus the byte-order mark.
-STRIP_CLASS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
-)
+STRIP_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace()) + "\ufeff"
 
 # Ecosystem spellings and the registry each stands for.
 ECOSYSTEM_ALIASES = {
@@ -46,16 +43,16 @@ KEY_COLUMNS = ("k_ecosystem", "k_name", "k_version")
 
 def strip_text(c: Column) -> Column:
     """Null as '' and strip white space, separators and a BOM from both ends."""
-    return F.regexp_replace(F.coalesce(c, F.lit("")), rf"^{STRIP_CLASS}+|{STRIP_CLASS}+\z", "")
+    return F.btrim(F.coalesce(c, F.lit("")), F.lit(STRIP_CHARS))
 
 
 def normalize_ecosystem(c: Column) -> Column:
+    """Stripped, lower-cased ecosystem with aliases mapped to the registry
+    name.  A map lookup keeps the expression small: it is inlined wherever a
+    key is compared, joined or filtered on."""
     eco = F.lower(strip_text(c))
-    out = None
-    for alias, target in ECOSYSTEM_ALIASES.items():
-        out = (F.when(eco == alias, F.lit(target)) if out is None
-               else out.when(eco == alias, F.lit(target)))
-    return out.otherwise(eco)
+    aliases = F.create_map(*[F.lit(x) for pair in ECOSYSTEM_ALIASES.items() for x in pair])
+    return F.coalesce(F.try_element_at(aliases, eco), eco)
 
 
 @F.pandas_udf(T.StringType())

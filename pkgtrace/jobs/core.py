@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
-from pkgtrace.functions.leads import metadata_leads as lead_columns
+from pkgtrace.functions.leads import with_metadata_leads
 from pkgtrace.functions.paths import result_prefix
 from pkgtrace.operators import admission, archives, attempts, catalogue, reports, stats
 from pkgtrace.operators.advisories import advisory_reference_index as _reference_index
@@ -21,6 +21,7 @@ from pkgtrace.operators.labels import with_sub_labels
 from pkgtrace.plans import audit as audit_plan
 from pkgtrace.plans import dataset as dataset_plan
 from pkgtrace.plans import planning, recovery
+from pkgtrace.session import cut_lineage
 from pkgtrace.sources.coordinates import read_coordinates as _read_coordinates
 from pkgtrace.sources.tables import Tables
 
@@ -274,8 +275,9 @@ def recovery_candidates(spark, root) -> DataFrame:
 
 def metadata_leads(spark, root) -> DataFrame:
     resp = with_key(_t(spark, root).registry_responses, "ecosystem", "name", "version")
-    leads = lead_columns(F.col("k_ecosystem"), F.col("status"), F.col("body"))
-    return resp.select("response_id", *[c.alias(n) for n, c in leads.items()])
+    return with_metadata_leads(resp.select("response_id", "k_ecosystem", "status", "body"),
+                               "k_ecosystem", "status", "body").select(
+        "response_id", "repository_url", "artifact_url", "published_integrity")
 
 
 def artifact_url_policy(spark, root) -> DataFrame:
@@ -287,20 +289,26 @@ def artifact_integrity(spark, root) -> DataFrame:
     return recovery.artifact_integrity(t.registry_responses, t.fetched_artifacts, MIRROR_HOSTS)
 
 
+def _stored_candidates(spark, root) -> DataFrame:
+    """Recovery candidates, stored once: verification reads them instead of
+    re-running the audit above them."""
+    return cut_lineage(recovery_candidates(spark, root))
+
+
 def store_paths(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return recovery.store_paths(recovery_candidates(spark, root), t.registry_responses)
+    return recovery.store_paths(_stored_candidates(spark, root), t.registry_responses)
 
 
 def verify_recovered_artifacts(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return recovery.verify_recovered_artifacts(recovery_candidates(spark, root), t.registry_responses,
+    return recovery.verify_recovered_artifacts(_stored_candidates(spark, root), t.registry_responses,
                                                t.fetched_artifacts, t.archive_store, MIRROR_HOSTS)
 
 
 def store_conflicts(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return recovery.accepted_store_states(recovery_candidates(spark, root), t.registry_responses,
+    return recovery.accepted_store_states(_stored_candidates(spark, root), t.registry_responses,
                                           t.fetched_artifacts, t.archive_store, MIRROR_HOSTS)
 
 

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -52,6 +52,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         SparkSession.builder.master(f"local[{cores}]")
         .appName("pkgtrace")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -78,6 +79,25 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from it.
+
+    Used between stages of a long pipeline (audit, then candidates, then
+    verification): later stages read the stored rows instead of re-running
+    and re-optimizing the whole plan above them, and a lost executor costs
+    only the stage it was running.  The folder is the session's
+    ``spark.checkpoint.dir``; there is no machine-local fallback.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``pkgtrace`` importable by the Python workers of a running session.
 
