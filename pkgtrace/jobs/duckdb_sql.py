@@ -348,3 +348,84 @@ SELECT round, k_ecosystem, k_name, k_version, count(*) AS files, min(mtime) AS f
 FROM {keyed(f"(SELECT * FROM {GRADED} WHERE file_name LIKE '%.json')", "package.Ecosystem", "package.Name",
             "package.Version")}
 GROUP BY ALL HAVING count(*) > 1"""
+
+# --- archives, completion and planning ---------------------------------------
+
+_PREFIX = ("regexp_replace(regexp_replace(ecosystem || '-' || name || '-' || version, '[/\\\\]', '__', 'g'), "
+           "'[\\r\\n]', '_', 'g')")
+
+_REQUESTS = f"""(SELECT * FROM {keyed(f"(SELECT *, {_PREFIX} AS prefix FROM {COORDINATES})",
+                                        "ecosystem", "name", "version")})"""
+
+_DONE_REPORTS = f"""(SELECT * , coalesce(package.Version, '') AS raw_version
+  FROM {keyed('''(SELECT * FROM run_reports WHERE raw_text IS NULL AND package IS NOT NULL
+                  AND file_name LIKE '%.json'
+                  AND len(list_filter(map_values(analysis), lambda p: p.Status = 'completed')) > 0)''',
+              "package.Ecosystem", "package.Name", "package.Version")})"""
+
+_COMPLETED = f"""(SELECT q.*, EXISTS (
+    SELECT 1 FROM {_DONE_REPORTS} r
+    WHERE starts_with(r.file_name, q.prefix || '.') AND r.k_ecosystem = q.k_ecosystem AND r.k_name = q.k_name
+      AND (q.version = '' OR r.raw_version = q.version)) AS completed
+  FROM {_REQUESTS} q)"""
+
+COMPLETED_FLAGS = f"SELECT request_seq, completed FROM {_COMPLETED}"
+
+_PATH_FILES = """(SELECT path, seg[1] AS eco_dir, seg[len(seg) - 2] AS name_dir, seg[len(seg) - 1] AS version_dir,
+         lname, regexp_replace(path, '/[^/]*$', '') AS dir
+  FROM (SELECT path, string_split(relative_path, '/') AS seg, lower(regexp_extract(path, '[^/]*$')) AS lname
+        FROM archive_files WHERE root_rank = 0 AND NOT is_symlink)
+  WHERE len(seg) >= 4 AND (
+     (seg[1] = 'npm' AND (ends_with(lname, '.tgz') OR ends_with(lname, '.tar.gz')))
+     OR (seg[1] = 'pypi' AND (ends_with(lname, '.tar.gz') OR ends_with(lname, '.whl') OR ends_with(lname, '.zip')))
+     OR (seg[1] = 'rubygems' AND ends_with(lname, '.gem'))
+     OR (seg[1] = 'packagist' AND ends_with(lname, '.zip'))
+     OR (seg[1] = 'crates.io' AND ends_with(lname, '.crate'))))"""
+
+_PATH_NAMES = f"""(
+  SELECT path, eco_dir, version_dir, lname, name_dir AS name FROM {_PATH_FILES}
+  UNION ALL
+  SELECT path, eco_dir, version_dir, lname,
+         '@' || substr(name_dir, 2, strpos(name_dir, '_') - 2) || '/' || substr(name_dir, strpos(name_dir, '_') + 1)
+  FROM {_PATH_FILES} WHERE eco_dir = 'npm' AND starts_with(name_dir, '@') AND strpos(name_dir, '_') > 0
+  UNION ALL
+  SELECT path, eco_dir, version_dir, lname,
+         '@' || substr(name_dir, 1, strpos(name_dir, '__') - 1) || '/' || substr(name_dir, strpos(name_dir, '__') + 2)
+  FROM {_PATH_FILES} WHERE eco_dir = 'npm' AND NOT starts_with(name_dir, '@') AND strpos(name_dir, '__') > 0
+  UNION ALL
+  SELECT f.path, f.eco_dir, f.version_dir, f.lname, s.name
+  FROM {_PATH_FILES} f JOIN sidecars s ON regexp_replace(s.sidecar_path, '/[^/]*$', '') = f.dir
+  WHERE s.name IS NOT NULL
+  UNION ALL
+  SELECT f.path, f.eco_dir, f.version_dir, f.lname, s.versions[f.version_dir].name
+  FROM {_PATH_FILES} f JOIN sidecars s ON regexp_replace(s.sidecar_path, '/[^/]*$', '') = f.dir
+  WHERE s.versions[f.version_dir].name IS NOT NULL)"""
+
+_PYPI_WHEEL = "cp310-cp310-manylinux_2_17_x86_64.manylinux2014_x86_64.whl"
+
+PATH_INDEX = f"""(SELECT k_ecosystem, k_name, k_version, path,
+       row_number() OVER (PARTITION BY k_ecosystem, k_name, k_version ORDER BY
+         CASE WHEN k_ecosystem <> 'pypi' THEN 0 WHEN ends_with(lname, '.tar.gz') THEN 0
+              WHEN ends_with(lname, 'py3-none-any.whl') THEN 1 WHEN ends_with(lname, '{_PYPI_WHEEL}') THEN 2
+              WHEN ends_with(lname, '.whl') THEN 3 ELSE 4 END, lname, path)::INT AS rank
+  FROM (SELECT DISTINCT k_ecosystem, k_name, k_version, path, lname
+        FROM {keyed(_PATH_NAMES, "eco_dir", "name", "version_dir")}))"""
+
+ARCHIVE_PATH_INDEX = f"SELECT * FROM {PATH_INDEX}"
+
+_RESOLVED = f"""(SELECT q.*, (SELECT p.path FROM {PATH_INDEX} p WHERE p.rank = 1 AND q.version <> ''
+                               AND p.k_ecosystem = q.k_ecosystem AND p.k_name = q.k_name
+                               AND p.k_version = q.k_version) AS archive_path
+  FROM {_COMPLETED} q)"""
+
+RESOLVE_ARCHIVES = f"SELECT request_seq, archive_path FROM {_RESOLVED}"
+
+PLAN_SANDBOX_RUNS = f"""
+SELECT request_seq, ecosystem, name, version, decision, source,
+       CASE WHEN source = 'backstabbers' THEN archive_path ELSE '' END AS archive_path, repeated
+FROM (SELECT *, CASE WHEN k_ecosystem NOT IN ('npm', 'pypi', 'rubygems', 'packagist', 'crates.io') THEN 'unsupported'
+                     WHEN completed THEN 'already_completed' ELSE 'planned' END AS decision,
+             CASE WHEN k_ecosystem NOT IN ('npm', 'pypi', 'rubygems', 'packagist', 'crates.io') OR completed THEN ''
+                  WHEN archive_path IS NOT NULL THEN 'backstabbers' ELSE 'registry' END AS source,
+             row_number() OVER (PARTITION BY k_ecosystem, k_name, k_version ORDER BY request_seq) > 1 AS repeated
+      FROM {_RESOLVED})"""

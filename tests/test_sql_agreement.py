@@ -45,8 +45,17 @@ CASES = {
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted([*CASES, "completed_flags", "archive_path_index", "resolve_archives",
+                                          "plan_sandbox_runs"]))
 def test_job_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    job, sql = CASES[name]
+    job, sql = {**CASES, **PLANNING}[name]
     compare(job(spark, root), root, sql)
+
+
+PLANNING = {
+    "completed_flags": (core.completed_flags, duckdb_sql.COMPLETED_FLAGS),
+    "archive_path_index": (core.archive_path_index, duckdb_sql.ARCHIVE_PATH_INDEX),
+    "resolve_archives": (core.resolve_archives, duckdb_sql.RESOLVE_ARCHIVES),
+    "plan_sandbox_runs": (core.plan_sandbox_runs, duckdb_sql.PLAN_SANDBOX_RUNS),
+}
