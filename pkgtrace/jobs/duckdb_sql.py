@@ -429,3 +429,98 @@ FROM (SELECT *, CASE WHEN k_ecosystem NOT IN ('npm', 'pypi', 'rubygems', 'packag
                   WHEN archive_path IS NOT NULL THEN 'backstabbers' ELSE 'registry' END AS source,
              row_number() OVER (PARTITION BY k_ecosystem, k_name, k_version ORDER BY request_seq) > 1 AS repeated
       FROM {_RESOLVED})"""
+
+# --- legacy build and comparisons ---------------------------------------------
+
+_LEGACY_REPORTS = """(SELECT * FROM run_reports WHERE package IS NOT NULL AND file_name LIKE '%.json'
+  AND raw_text IS NULL)"""
+
+_PREFIX_LABELS = f"""(SELECT r.report_id,
+       coalesce((SELECT CASE WHEN m.attack_type IS NULL OR m.attack_type = '' THEN NULL ELSE m.attack_type END
+                 FROM attack_metrics m
+                 WHERE starts_with(lower(r.package.Ecosystem), lower(m.pkg_type)) AND r.package.Name = m.name
+                   AND (m.version IS NULL OR m.version = '' OR r.package.Version = m.version)
+                 ORDER BY m.metric_seq DESC LIMIT 1),
+                CASE WHEN EXISTS (SELECT 1 FROM attack_metrics m
+                                  WHERE starts_with(lower(r.package.Ecosystem), lower(m.pkg_type))
+                                    AND r.package.Name = m.name
+                                    AND (m.version IS NULL OR m.version = '' OR r.package.Version = m.version))
+                     THEN NULL ELSE '' END) AS Sub_Label
+  FROM {_LEGACY_REPORTS} r)"""
+
+SUB_LABELS_BY_PREFIX = f"SELECT * FROM {_PREFIX_LABELS}"
+
+_LEGACY = f"""(
+  SELECT package.Ecosystem AS Ecosystem, package.Version AS Version, package.Name AS Name,
+         {_lists(_struct_phase)},
+         CASE WHEN EXISTS (SELECT 1 FROM ({FILENAME_CATALOGUE}) c WHERE c.ecosystem = package.Ecosystem
+                           AND c.name = package.Name AND c.version = package.Version) THEN 1 ELSE 0 END AS Label,
+         NULL::VARCHAR AS Sub_Label
+  FROM export_reports
+  UNION ALL
+  SELECT coalesce(r.package.Ecosystem, ''), coalesce(r.package.Version, ''), coalesce(r.package.Name, ''),
+         {_lists(lambda p: f"r.analysis['{p}']")}, 1, l.Sub_Label
+  FROM {_LEGACY_REPORTS} r JOIN {_PREFIX_LABELS} l USING (report_id))"""
+
+BUILD_LEGACY_DATASET = f"SELECT * FROM {_LEGACY}"
+
+LEGACY_CURRENT_DIFF = f"""
+WITH cur AS (SELECT k_ecosystem, k_name, k_version, count(*) AS n, bool_or(Label = 1) AS mal
+             FROM {DATASET_WITH_KEYS} GROUP BY ALL),
+     leg AS (SELECT k_ecosystem, k_name, k_version, count(*) AS n, bool_or(Label = 1) AS mal
+             FROM {keyed(_LEGACY, "Ecosystem", "Name", "Version")} GROUP BY ALL)
+SELECT k_ecosystem, k_name, k_version, coalesce(cur.n, 0) AS current_rows, coalesce(leg.n, 0) AS legacy_rows,
+       coalesce(cur.mal, false) AS current_malicious, coalesce(leg.mal, false) AS legacy_malicious
+FROM cur FULL OUTER JOIN leg USING (k_ecosystem, k_name, k_version)"""
+
+ADVISORY_TRACE_STATUS = f"""
+SELECT a.advisory_id, d.k_ecosystem IS NOT NULL AS in_dataset, d.Analysis_Status, d.Simulation_Source
+FROM {keyed(f"({ADVISORY_CATALOGUE})", "ecosystem", "name", "version")} a
+LEFT JOIN (SELECT * FROM {DATASET_WITH_KEYS} WHERE Label = 1) d
+  ON a.version <> '' AND d.k_ecosystem = a.k_ecosystem AND d.k_name = a.k_name AND d.k_version = a.k_version"""
+
+_ROUND_BEST = f"""(SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY c.round, c.k_ecosystem, c.k_name, c.k_version
+                                   ORDER BY c.score DESC, c.file_name, c.report_id) AS rn
+    FROM {_CANDIDATES} c JOIN {LATEST} l USING (round, k_ecosystem, k_name, k_version))
+  WHERE rn = 1)"""
+
+ROUND_COMPARISON = f"""
+SELECT a.k_ecosystem, a.k_name, a.k_version, a.Analysis_Status AS status_0, a.populated::INT AS populated_0,
+       b.Analysis_Status AS status_1, b.populated::INT AS populated_1,
+       CASE WHEN b.priority > a.priority THEN b.round ELSE a.round END AS kept_round,
+       CASE WHEN b.priority > a.priority THEN b.score < a.score ELSE a.score < b.score END AS worse_kept
+FROM {_ROUND_BEST} a JOIN {_ROUND_BEST} b USING (k_ecosystem, k_name, k_version)
+WHERE a.priority = 0 AND b.priority = 1"""
+
+NUMBER_ATTEMPTS = f"""
+SELECT attempt_seq, prefix, CASE WHEN n = 1 THEN prefix ELSE prefix || '.' || n END AS result_name
+FROM (SELECT attempt_seq, prefix, row_number() OVER (PARTITION BY round, prefix ORDER BY attempt_seq) AS n
+      FROM (SELECT attempt_seq, round,
+                   regexp_replace(regexp_replace({ecosystem_sql('ecosystem')} || '-' || {strip_sql('name')} || '-'
+                                                 || {strip_sql('version')}, '[/\\\\]', '__', 'g'),
+                                  '[\\r\\n]', '_', 'g') AS prefix
+            FROM run_attempts))"""
+
+EXPLODE_EVENTS = f"""
+SELECT Ecosystem, Name, Version, Label, l.phase, l.event_type, (u.i - 1)::INT AS position, u.payload
+FROM (SELECT Ecosystem, Name, Version, Label, unnest([{", ".join(
+    f"{{'phase': '{p}', 'event_type': '{f}', 'items': {p}_{f}}}" for p, f in _LISTS)}]) AS l
+      FROM {DATASET_WITH_KEYS}),
+     LATERAL (SELECT unnest(generate_series(1, len(l.items))) AS i, unnest(l.items) AS payload) u"""
+
+INSPECT_REPORTS = """
+SELECT report_id, package.Ecosystem AS Ecosystem, package.Name AS Name, package.Version AS Version,
+       map_from_entries(list_transform(map_entries(analysis), lambda e: {'k': e.key, 'v': e.value.Status}))
+         AS statuses,
+       analysis['install'].DNS AS install_DNS, analysis['install'].Sockets AS install_Sockets,
+       analysis['install'].Commands AS install_Commands
+FROM run_reports WHERE package IS NOT NULL"""
+
+INGEST_ROUND_REPORTS = """
+SELECT report_id, round, priority, file_name, mtime, package, analysis FROM run_reports
+WHERE file_name LIKE '%.json' AND raw_text IS NULL AND package IS NOT NULL"""
+
+APPEND_RUN_ATTEMPTS = """
+SELECT attempt_seq, round, timestamp_utc, ecosystem, name, version, source, local_archive, returncode, timed_out
+FROM run_attempts"""

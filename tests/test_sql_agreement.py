@@ -44,18 +44,27 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
-@pytest.mark.parametrize("name", sorted([*CASES, "completed_flags", "archive_path_index", "resolve_archives",
-                                          "plan_sandbox_runs"]))
-def test_job_matches_sql(spark, request, folder, name):
-    root = request.getfixturevalue(folder)
-    job, sql = {**CASES, **PLANNING}[name]
-    compare(job(spark, root), root, sql)
-
-
-PLANNING = {
+MORE = {
     "completed_flags": (core.completed_flags, duckdb_sql.COMPLETED_FLAGS),
     "archive_path_index": (core.archive_path_index, duckdb_sql.ARCHIVE_PATH_INDEX),
     "resolve_archives": (core.resolve_archives, duckdb_sql.RESOLVE_ARCHIVES),
     "plan_sandbox_runs": (core.plan_sandbox_runs, duckdb_sql.PLAN_SANDBOX_RUNS),
+    "sub_labels_by_prefix": (core.sub_labels_by_prefix, duckdb_sql.SUB_LABELS_BY_PREFIX),
+    "build_legacy_dataset": (core.build_legacy_dataset, duckdb_sql.BUILD_LEGACY_DATASET),
+    "legacy_current_diff": (extra.legacy_current_diff, duckdb_sql.LEGACY_CURRENT_DIFF),
+    "advisory_trace_status": (extra.advisory_trace_status, duckdb_sql.ADVISORY_TRACE_STATUS),
+    "round_comparison": (extra.round_comparison, duckdb_sql.ROUND_COMPARISON),
+    "number_attempts": (core.number_attempts, duckdb_sql.NUMBER_ATTEMPTS),
+    "explode_events": (core.explode_events, duckdb_sql.EXPLODE_EVENTS),
+    "inspect_reports": (core.inspect_reports, duckdb_sql.INSPECT_REPORTS),
+    "ingest_round_reports": (extra.ingest_round_reports, duckdb_sql.INGEST_ROUND_REPORTS),
+    "append_run_attempts": (extra.append_run_attempts, duckdb_sql.APPEND_RUN_ATTEMPTS),
 }
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted([*CASES, *MORE]))
+def test_job_matches_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    job, sql = {**CASES, **MORE}[name]
+    compare(job(spark, root), root, sql)
