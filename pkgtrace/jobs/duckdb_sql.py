@@ -524,3 +524,40 @@ WHERE file_name LIKE '%.json' AND raw_text IS NULL AND package IS NOT NULL"""
 APPEND_RUN_ATTEMPTS = """
 SELECT attempt_seq, round, timestamp_utc, ecosystem, name, version, source, local_archive, returncode, timed_out
 FROM run_attempts"""
+
+RUN_SUMMARY = f"""
+WITH plan AS ({PLAN_SANDBOX_RUNS}),
+     admitted AS (SELECT DISTINCT c.round, c.k_ecosystem, c.k_name, c.k_version
+                  FROM {_CANDIDATES} c JOIN {LATEST} l USING (round, k_ecosystem, k_name, k_version))
+SELECT 'inspected' AS measure, count(*) AS count FROM plan
+UNION ALL SELECT 'unsupported', count(*) FILTER (WHERE decision = 'unsupported') FROM plan
+UNION ALL SELECT 'no_local_match', count(*) FILTER (WHERE decision = 'no_local_match') FROM plan
+UNION ALL SELECT 'already_completed', count(*) FILTER (WHERE decision = 'already_completed') FROM plan
+UNION ALL SELECT 'source_backstabbers', count(*) FILTER (WHERE source = 'backstabbers') FROM plan
+UNION ALL SELECT 'source_registry', count(*) FILTER (WHERE source = 'registry') FROM plan
+UNION ALL SELECT 'planned', count(*) FILTER (WHERE decision = 'planned') FROM plan
+UNION ALL SELECT 'succeeded', count(*) FILTER (WHERE returncode = '0') FROM run_attempts
+UNION ALL SELECT 'failed', count(*) FILTER (WHERE coalesce(returncode, '') <> '0') FROM run_attempts
+UNION ALL SELECT 'admitted:' || round, count(*) FROM admitted GROUP BY round"""
+
+ANALYSIS_BACKLOG = f"""
+WITH keys AS (SELECT k_ecosystem, k_name, k_version FROM ({ADVISORY_REFERENCE_INDEX})
+              WHERE k_version <> '' AND k_ecosystem IN ('npm', 'pypi', 'rubygems', 'packagist', 'crates.io')),
+     asked AS (SELECT k_ecosystem AS ecosystem, k_name AS name, k_version AS version, k_ecosystem, k_name, k_version,
+                      {_PREFIX} AS prefix FROM keys),
+     requests AS (SELECT a.*, {fold_sql('a.name')} AS fold_name FROM asked a),
+     embedded AS (SELECT k_ecosystem, k_name, k_version, count(*) AS reports
+                  FROM {keyed("(SELECT * FROM run_reports WHERE package IS NOT NULL)",
+                              "package.Ecosystem", "package.Name", "package.Version")}
+                  GROUP BY ALL)
+SELECT q.k_ecosystem, q.k_name, q.k_version, p.path IS NOT NULL AS has_archive, p.path AS archive_path,
+       coalesce(e.reports, 0) AS reports
+FROM requests q
+LEFT JOIN (SELECT * FROM {PATH_INDEX} WHERE rank = 1) p USING (k_ecosystem, k_name, k_version)
+LEFT JOIN embedded e USING (k_ecosystem, k_name, k_version)
+WHERE NOT EXISTS (
+    SELECT 1 FROM {_DONE_REPORTS} r
+    WHERE starts_with(r.file_name, q.prefix || '.') AND r.k_ecosystem = q.k_ecosystem
+      AND r.k_name = CASE WHEN q.k_ecosystem = 'pypi' THEN regexp_replace(q.fold_name, '[-_.]+', '-', 'g')
+                          ELSE q.fold_name END
+      AND r.raw_version = q.version)"""

@@ -59,6 +59,8 @@ MORE = {
     "inspect_reports": (core.inspect_reports, duckdb_sql.INSPECT_REPORTS),
     "ingest_round_reports": (extra.ingest_round_reports, duckdb_sql.INGEST_ROUND_REPORTS),
     "append_run_attempts": (extra.append_run_attempts, duckdb_sql.APPEND_RUN_ATTEMPTS),
+    "run_summary": (core.run_summary, duckdb_sql.RUN_SUMMARY),
+    "analysis_backlog": (core.analysis_backlog, duckdb_sql.ANALYSIS_BACKLOG),
 }
 
 
