@@ -561,3 +561,48 @@ WHERE NOT EXISTS (
       AND r.k_name = CASE WHEN q.k_ecosystem = 'pypi' THEN regexp_replace(q.fold_name, '[-_.]+', '-', 'g')
                           ELSE q.fold_name END
       AND r.raw_version = q.version)"""
+
+# --- lookup URLs -------------------------------------------------------------
+
+_REGISTRY_URLS = {
+    "npm": "'https://registry.npmjs.org/' || n_at || '/' || v",
+    "pypi": "'https://pypi.org/pypi/' || n_at || '/' || v || '/json'",
+    "rubygems": "'https://rubygems.org/api/v2/rubygems/' || n_at || '/versions/' || v || '.json'",
+    "crates.io": "'https://crates.io/api/v1/crates/' || n_at || '/' || v",
+}
+_AGGREGATOR_HOSTS = {"npm": "npmjs.org", "pypi": "pypi.org", "rubygems": "rubygems.org", "crates.io": "crates.io",
+                     "nuget": "nuget.org"}
+
+METADATA_URLS = f"""
+SELECT request_seq,
+       CASE ecosystem {" ".join(f"WHEN '{e}' THEN {u}" for e, u in _REGISTRY_URLS.items())} ELSE '' END
+         AS registry_metadata_url,
+       CASE ecosystem {" ".join(
+           f"WHEN '{e}' THEN 'https://packages.ecosyste.ms/api/v1/registries/{h}/packages/' || n || '/versions/' || v"
+           for e, h in _AGGREGATOR_HOSTS.items())} ELSE '' END AS ecosystems_url
+FROM (SELECT request_seq, ecosystem, url_encode(name) AS n, replace(url_encode(name), '%40', '@') AS n_at,
+             url_encode(version) AS v
+      FROM {COORDINATES})"""
+
+# --- contacted hosts -----------------------------------------------------------
+
+_HOST_ITEMS = " UNION ALL ".join(
+    f"SELECT k_ecosystem, k_name, k_version, '{p}_{f}' AS list, unnest(generate_series(1, len({p}_{f}))) AS pos, "
+    f"unnest({p}_{f}) AS item FROM mal"
+    for p in ("import", "install") for f in ("DNS", "Sockets"))
+
+TOP_CONTACTED_HOSTS = f"""
+WITH mal AS (SELECT * FROM {DATASET_WITH_KEYS} WHERE Label = 1),
+     items AS ({_HOST_ITEMS}),
+     named AS (SELECT k_ecosystem, k_name, k_version, list, pos,
+                      unnest(CASE WHEN NOT json_valid(item) OR json_type(item) <> 'OBJECT' THEN []
+                                  WHEN ends_with(list, '_DNS') THEN json_extract_string(item, '$.Queries[*].Hostname')
+                                  ELSE json_extract_string(item, '$.Hostnames[*]') END) AS raw_host
+               FROM items),
+     mentions AS (SELECT DISTINCT k_ecosystem, k_name, k_version, list, pos,
+                         lower({strip_sql('raw_host')}) AS host
+                  FROM named WHERE raw_host IS NOT NULL),
+     per_host AS (SELECT host, count(DISTINCT (k_ecosystem, k_name, k_version)) AS packages, count(*) AS events
+                  FROM mentions WHERE host <> '' GROUP BY host)
+SELECT (row_number() OVER (ORDER BY packages DESC, host))::INT AS rank, host, packages, events
+FROM per_host ORDER BY packages DESC, host LIMIT 20"""

@@ -61,6 +61,8 @@ MORE = {
     "append_run_attempts": (extra.append_run_attempts, duckdb_sql.APPEND_RUN_ATTEMPTS),
     "run_summary": (core.run_summary, duckdb_sql.RUN_SUMMARY),
     "analysis_backlog": (core.analysis_backlog, duckdb_sql.ANALYSIS_BACKLOG),
+    "metadata_urls": (core.metadata_urls, duckdb_sql.METADATA_URLS),
+    "top_contacted_hosts": (extra.top_contacted_hosts, duckdb_sql.TOP_CONTACTED_HOSTS),
 }
 
 
