@@ -606,3 +606,57 @@ WITH mal AS (SELECT * FROM {DATASET_WITH_KEYS} WHERE Label = 1),
                   FROM mentions WHERE host <> '' GROUP BY host)
 SELECT (row_number() OVER (ORDER BY packages DESC, host))::INT AS rank, host, packages, events
 FROM per_host ORDER BY packages DESC, host LIMIT 20"""
+
+# --- metadata leads ------------------------------------------------------------
+
+
+def _json_string(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN nullif(json_extract_string({doc}, '{path}'), '') END"
+
+
+_LEAD_PATHS = {
+    "repository_url": ("$.repository_url", "$.repository.url", "$.info.project_url", "$.info.home_page",
+                       "$.metadata.repository"),
+    "artifact_url": ("$.download_url", "$.archive_url", "$.dist.tarball", "$.crate.dl_path"),
+    "published_integrity": ("$.integrity", "$.sha256", "$.dist.integrity", "$.dist.shasum"),
+}
+
+METADATA_LEADS = f"""
+WITH raw AS (SELECT response_id, k_ecosystem, status,
+                    CASE WHEN json_valid(body) THEN body::JSON END AS doc
+             FROM {keyed("registry_responses", "ecosystem", "name", "version")}),
+     r AS (SELECT response_id, k_ecosystem, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS body,
+                  coalesce(status = 200 AND json_type(doc) = 'OBJECT', false) AS usable
+           FROM raw),
+     parsed AS (SELECT *, {", ".join(
+         f"coalesce({', '.join(_json_string('body', p) for p in paths)}) AS first_{name}"
+         for name, paths in _LEAD_PATHS.items())},
+                       CASE WHEN json_type(body, '$.urls') = 'ARRAY'
+                            THEN list_filter(json_extract(body, '$.urls[*]'), lambda x: json_type(x) = 'OBJECT')
+                            ELSE [] END AS objs
+                FROM r WHERE usable),
+     selected AS (SELECT *, coalesce(list_filter(objs, lambda x: json_type(x, '$.packagetype') = 'VARCHAR'
+                                                 AND json_extract_string(x, '$.packagetype') = 'sdist')[1],
+                                     objs[1]) AS sel
+                  FROM parsed),
+     project AS (SELECT p.response_id, (array_agg(e.value ORDER BY e.id))[1] AS repo
+                 FROM parsed p, json_each(p.body, '$.info.project_urls') e
+                 WHERE json_type(p.body, '$.info') = 'OBJECT' AND json_type(p.body, '$.info.project_urls') = 'OBJECT'
+                   AND e.type = 'VARCHAR' AND regexp_matches(lower(e.key), 'source|repository|code')
+                 GROUP BY p.response_id),
+     leads AS (
+       SELECT s.response_id,
+              coalesce(first_repository_url,
+                       CASE WHEN k_ecosystem = 'pypi' THEN coalesce(json_extract_string(pr.repo, '$'), '') END, '')
+                AS repository_url,
+              coalesce(first_artifact_url,
+                       CASE WHEN k_ecosystem = 'pypi' AND json_type(sel, '$.url') = 'VARCHAR'
+                            THEN json_extract_string(sel, '$.url') END, '') AS artifact_url,
+              coalesce(first_published_integrity,
+                       CASE WHEN k_ecosystem = 'pypi' AND json_type(sel, '$.digests') = 'OBJECT'
+                                 AND json_type(sel, '$.digests.sha256') = 'VARCHAR'
+                            THEN json_extract_string(sel, '$.digests.sha256') END, '') AS published_integrity
+       FROM selected s LEFT JOIN project pr USING (response_id))
+SELECT r.response_id, coalesce(l.repository_url, '') AS repository_url, coalesce(l.artifact_url, '') AS artifact_url,
+       coalesce(l.published_integrity, '') AS published_integrity
+FROM r LEFT JOIN leads l USING (response_id)"""

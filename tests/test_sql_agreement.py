@@ -63,6 +63,7 @@ MORE = {
     "analysis_backlog": (core.analysis_backlog, duckdb_sql.ANALYSIS_BACKLOG),
     "metadata_urls": (core.metadata_urls, duckdb_sql.METADATA_URLS),
     "top_contacted_hosts": (extra.top_contacted_hosts, duckdb_sql.TOP_CONTACTED_HOSTS),
+    "metadata_leads": (core.metadata_leads, duckdb_sql.METADATA_LEADS),
 }
 
 
