@@ -55,7 +55,8 @@ def write_export_pages(export: DataFrame, out_dir: str, start: int = 0, stop: in
     rows = paged_rows(export, start, stop, size)
     pages = rows.repartition("page_end")
     pages.write.mode("overwrite").partitionBy("page_end").parquet(f"{out_dir}/parquet")
-    csv_ready(pages).write.mode("overwrite").partitionBy("page_end").option("header", True).csv(f"{out_dir}/csv")
+    csv_ready(pages).write.mode("overwrite").partitionBy("page_end").option("header", True) \
+        .option("escape", '"').csv(f"{out_dir}/csv")
 
 
 def export_repeats(export: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sinks: dataset snapshots, status reports and the run manifest.
 
-Datasets are written as Parquet (types kept) and as CSV (lists as JSON text).
+Datasets are written as Parquet (types kept) and as CSV (lists as JSON text,
+quotes doubled as in RFC 4180 so any CSV reader gets the JSON back).
 A snapshot is published only after both copies are complete: each copy is
 written by Spark's output committer, and a ``_PUBLISHED`` marker naming both
 goes last, so readers that wait for the marker never see half a snapshot.
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def csv_ready(df: DataFrame) -> DataFrame:
     """Arrays, maps and structs as JSON text; binary as hex; other columns as is."""
     cols = []
@@ -37,7 +37,8 @@ def _write_marker(spark, path: str, payload: dict) -> None:
 def write_dataset(df: DataFrame, out_dir: str) -> dict:
     """Write ``out_dir/parquet`` and ``out_dir/csv``, then the publish marker."""
     df.write.mode("overwrite").parquet(f"{out_dir}/parquet")
-    csv_ready(df).write.mode("overwrite").option("header", True).csv(f"{out_dir}/csv")
+    csv_ready(df).write.mode("overwrite").option("header", True).option("escape", '"') \
+        .csv(f"{out_dir}/csv")
     payload = {"parquet": f"{out_dir}/parquet", "csv": f"{out_dir}/csv"}
     _write_marker(df.sparkSession, f"{out_dir}/_PUBLISHED", payload)
     return payload
@@ -46,7 +47,8 @@ def write_dataset(df: DataFrame, out_dir: str) -> dict:
 def write_status_report(df: DataFrame, status_col: str, out_dir: str, total_key: str = "total") -> dict:
     """The detail table as CSV (a header even when empty) and a JSON summary
     of counts per status, sorted by status."""
-    csv_ready(df).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/detail")
+    csv_ready(df).coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"') \
+        .csv(f"{out_dir}/detail")
     counts = df.groupBy(status_col).count().collect()
     by_status = {r[status_col]: r["count"] for r in sorted(counts, key=lambda r: str(r[status_col]))}
     summary = {total_key: int(sum(by_status.values())), "by_status": by_status}
