@@ -22,14 +22,17 @@ DATASET_COLUMNS = (*BASE_COLUMNS, *QUALITY_COLUMNS)
 BENIGN_SOURCE = "bigquery_benign"
 
 
-def malicious_rows(reports: DataFrame, manifest: DataFrame, metrics: DataFrame) -> DataFrame:
+def malicious_rows(reports: DataFrame, manifest: DataFrame, metrics: DataFrame,
+                   winners: DataFrame | None = None) -> DataFrame:
     """One dataset row per admitted key.
 
-    The winners are chosen on a narrow table; the event lists of the winning
-    reports are then fetched by ``report_id`` (unique, so that join is never
-    skewed).
+    The winners (``best_report_per_key``, computed here unless given) are
+    chosen on a narrow table; the event lists of the winning reports are then
+    fetched by ``report_id`` (unique, so that join is never skewed).
     """
-    winners = with_sub_labels(best_report_per_key(reports, manifest), metrics)
+    if winners is None:
+        winners = best_report_per_key(reports, manifest)
+    winners = with_sub_labels(winners, metrics)
     wide = candidate_reports(reports)
     wide = wide.select("report_id", F.col("package.Name").alias("_raw_name"),
                        F.col("package.Version").alias("_raw_version"),
@@ -74,9 +77,11 @@ def build_labelled_dataset(reports: DataFrame, manifest: DataFrame, export: Data
     missing = [c for c in required if c not in manifest.columns]
     if missing:
         raise ValueError(f"run manifest lacks required columns: {', '.join(missing)}")
-    mal = malicious_rows(reports, manifest, metrics)
-    keys = mal.select(*KEY_COLUMNS)
-    ben = benign_rows(export).join(keys, list(KEY_COLUMNS), "left_anti")
+    winners = best_report_per_key(reports, manifest)
+    mal = malicious_rows(reports, manifest, metrics, winners)
+    # The anti-join takes its keys from the narrow winners table, which the
+    # malicious side shares (its shuffle is reused), not from the wide rows.
+    ben = benign_rows(export).join(winners.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti")
     out = ben.unionByName(mal)
     cols = [*DATASET_COLUMNS, *KEY_COLUMNS] if keep_keys else list(DATASET_COLUMNS)
     return out.select(*cols)
