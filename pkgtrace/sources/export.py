@@ -65,3 +65,45 @@ def export_repeats(export: DataFrame) -> DataFrame:
     return (export.groupBy("row_number").agg(F.count(F.lit(1)).alias("copies"),
                                              F.sort_array(F.collect_set("chunk")).alias("chunks"))
             .filter(F.col("copies") > 1))
+
+
+# Exported page files: ``package-analysis-<digits>.csv``.
+PAGE_FILE = r"(^|/)package-analysis-\d+\.csv$"
+
+
+def read_export_page_files(spark, folder: str) -> DataFrame:
+    """All exported CSV pages in ``folder``, united by column name, without
+    dedup; a column missing from some pages is null there.
+
+    Pages written by different export versions may order or name columns
+    differently, so each distinct header is read on its own and the reads are
+    united by name.  Headers come from the first line of each file, found
+    with a distributed pass over the files' first blocks; only the distinct
+    headers and the file names (metadata) reach the driver.
+    """
+    lines = (spark.read.option("pathGlobFilter", "package-analysis-*.csv").text(folder)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block")))
+    lines = lines.filter(F.col("file").rlike(PAGE_FILE) & (F.col("block") == 0))
+    headers = (lines.withColumn("_pos", F.monotonically_increasing_id())
+               .groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")))
+    parts = []
+    for row in headers.collect():
+        parts.append(spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                     .option("inferSchema", False).csv(row["files"])
+                     .withColumn("page_file", F.col("_metadata.file_name")))
+    if not parts:
+        return spark.createDataFrame([], "page_file string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def compact_export_pages(spark, folder: str, out_dir: str) -> DataFrame:
+    """Write all exported pages of ``folder`` as one table, CSV and Parquet."""
+    table = read_export_page_files(spark, folder)
+    table.write.mode("overwrite").parquet(f"{out_dir}/parquet")
+    table.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv")
+    return spark.read.parquet(f"{out_dir}/parquet")

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from pkgtrace.sources.export import write_export_pages
+from pkgtrace.sources.export import compact_export_pages, write_export_pages
 from pkgtrace.sources.writers import append_run_attempts, write_dataset, write_status_report
 
 
@@ -56,3 +56,21 @@ def test_status_report_has_header_when_empty(spark):
     assert summary["total"] == 0
     header = spark.read.text(os.path.join(out, "detail")).filter(F.col("value") != "").collect()
     assert header and header[0].value == "input_index,recovery_status"
+
+
+def test_export_page_files_united_by_column_name(spark):
+    folder = tempfile.mkdtemp(prefix="page-files-")
+    pages = {
+        "package-analysis-500.csv": "Ecosystem,Name,Version\nnpm,a,1\nnpm,a,1\n",
+        "package-analysis-1000.csv": "Name,Ecosystem,Version,Extra\nb,pypi,2,x\n",
+        "package-analysis-final.csv": "Ecosystem,Name,Version\nnpm,skip,1\n",
+        "other.csv": "Ecosystem,Name,Version\nnpm,skip,2\n",
+    }
+    for name, text in pages.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    out = tempfile.mkdtemp(prefix="compact-")
+    table = compact_export_pages(spark, folder, out)
+    rows = sorted((r.Ecosystem, r.Name, r.Version, r.Extra, r.page_file) for r in table.collect())
+    first = ("npm", "a", "1", None, "package-analysis-500.csv")
+    assert rows == [first, first, ("pypi", "b", "2", "x", "package-analysis-1000.csv")]
