@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
 from pkgtrace.operators.reports import FEATURE_COLUMNS, PHASES
+from pkgtrace.session import cut_lineage
 
 HASH_FEATURES = 1 << 14
 HOLDOUT_PERCENT = 20
@@ -76,7 +77,9 @@ def malicious_trace_classifier(dataset: DataFrame) -> DataFrame:
     data = event_tokens(_keyed(dataset))
     sizes, stages = _features("Label")
     data = data.select(*KEY_COLUMNS, F.col("Label").cast("double").alias("label"), "tokens", *sizes)
-    train, test = split(data)
+    # IDF, the optimizer and scoring each pass over the data: store the narrow
+    # feature table once instead of rebuilding the dataset for every pass.
+    train, test = split(cut_lineage(data))
     model = Pipeline(stages=[*stages, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
     scored = model.transform(test)
     prob = F.element_at(vector_to_array(F.col("probability")), 2)
@@ -96,7 +99,7 @@ def attack_type_classifier(dataset: DataFrame) -> DataFrame:
     mal = event_tokens(_keyed(dataset).filter((F.col("Label") == 1) & (F.col("Sub_Label") != "")))
     sizes, stages = _features("Sub_Label")
     data = mal.select(*KEY_COLUMNS, "Sub_Label", "tokens", *sizes)
-    train, test = split(data)
+    train, test = split(cut_lineage(data))
     indexer = StringIndexer(inputCol="Sub_Label", outputCol="label", handleInvalid="keep")
     model = Pipeline(stages=[indexer, *stages, LogisticRegression(maxIter=50, regParam=0.01, family="multinomial")]) \
         .fit(train)
