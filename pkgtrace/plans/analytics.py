@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
-from pkgtrace.operators.admission import admitted_round_winners, candidate_reports, graded_candidates
+from pkgtrace.operators.admission import admitted_round_winners, graded_candidates
 from pkgtrace.operators.reports import FEATURE_COLUMNS
 
 
