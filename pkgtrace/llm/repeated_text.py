@@ -212,11 +212,14 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lambda batches: _context_rows(batches, min_bytes, anchor),
         f"doc {id_type}, body long, first int, windows short, before short, anchor long, context long"), "contexts")
 
+    # Most anchors occur once; all that follows works on the others alone.
+    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    found = store(found.join(again, "anchor", "left_semi"), "shared-contexts")
     one_of = F.min(F.struct("body", "doc", "first", "windows", "before")).alias("one")
     distinct = found.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("copies"), one_of)
-    kinds = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("total"))
-    shared = store(distinct.join(kinds.filter("total > 1"), "anchor")
-                   .select("anchor", "context", "copies", "kinds", "one.*"), "shared-contexts")
+    kinds = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    shared = store(distinct.join(kinds, "anchor").select("anchor", "context", "copies", "kinds", "one.*"),
+                   "distinct-contexts")
 
     plain = shared.filter("copies > 1").select("anchor", "context", F.lit(0).alias("start"),
                                                F.col("windows").cast("int").alias("end"))
