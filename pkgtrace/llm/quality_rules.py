@@ -25,11 +25,12 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_SCORE = -0.5
+MIN_SCORE = -0.3
+MAX_TRUSTED = 50_000
 
 
 class _WordHashes(dict):
-    """Hash of each lower-cased word, remembered within bounds."""
+    """Hash of each word, remembered within bounds."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 1_000_000:
@@ -41,25 +42,23 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
-def ngram_buckets(text: str) -> np.ndarray:
+def ngram_buckets(words: list[bytes]) -> np.ndarray:
     """Buckets of the words and the pairs of adjacent words of a text."""
-    words = text.encode().lower().split()
     one = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)) + np.uint64(1)
     mixed = np.concatenate([one, one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]])
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return (mixed >> np.uint64(48)).astype(np.int64)
 
 
-def text_counts(text: str) -> tuple[int, int, int, int, int]:
+def text_counts(text: str, words: list[bytes]) -> tuple[int, int, int, int, int]:
     """Words, characters in words, symbols, repeated lines, words in repeated three-word windows."""
-    words = text.encode().split()
     chars = len(text) - sum(map(text.count, BLANKS))
     symbols = sum(map(text.count, SYMBOLS))
     lines = [line for line in text.split("\n") if line.strip(BLANKS)]
-    windows = list(zip(words, words[1:], words[2:]))
-    found = Counter(windows)
     repeated = 0
-    if len(found) < len(windows):
+    if len(set(zip(words, words[1:], words[2:]))) < len(words) - 2:
+        windows = list(zip(words, words[1:], words[2:]))
+        found = Counter(windows)
         covered_to = 0
         for i, window in enumerate(windows):
             if found[window] > 1:
@@ -68,28 +67,34 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               max_trusted: int = MAX_TRUSTED) -> np.ndarray:
     """Log of each bucket's share in trusted documents over its share in all.
 
     ``trusted_ids`` has ``id_col``; repeated and null ids count once or not at
-    all.  Without trusted text all ratios are 0.
+    all.  The trusted part is learned from at most ``max_trusted`` of them,
+    chosen by a hash, so that the ids fit every task; the other part is counted
+    over all documents.  Without trusted text all ratios are 0.
     """
-    trusted = trusted_ids.select(F.col(id_col).alias("_id")).distinct().withColumn("_trusted", F.lit(True))
+    chosen = (trusted_ids.select(id_col).dropna().distinct()
+              .orderBy(F.xxhash64(id_col), id_col).limit(max_trusted).collect())
+    trusted = docs.sparkSession.sparkContext.broadcast({r[0] for r in chosen})
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            for text, is_trusted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.bincount(ngram_buckets(text or ""), minlength=BUCKETS) if text else 0
-                total[0] += found
-                if is_trusted:
-                    total[1] += found
+            found: tuple[list, list] = ([], [])
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found[doc in trusted.value].append(ngram_buckets((text or "").encode().split()))
+            for i in (0, 1):
+                if found[i]:
+                    total[i] += np.bincount(np.concatenate(found[i]), minlength=BUCKETS)
+        total[0] += total[1]
         at = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])],
                                          names=["bucket", "n_all", "n_trusted"])
 
-    flagged = docs.join(trusted, F.col(id_col) == F.col("_id"), "left").select(text_col, "_trusted")
-    sums = (flagged.mapInArrow(counts, "bucket long, n_all long, n_trusted long")
+    sums = (docs.select(id_col, text_col).mapInArrow(counts, "bucket long, n_all long, n_trusted long")
             .groupBy("bucket").agg(F.sum("n_all"), F.sum("n_trusted")).toArrow())
     both = np.ones((2, BUCKETS))
     at = sums.column(0).to_numpy()
@@ -112,10 +117,14 @@ def apply_rules(docs: DataFrame, ratios: np.ndarray, carry=("doc_id",), text_col
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def compute(texts: list[str]) -> dict[str, object]:
-        table = shared.value
+        table, counts, scores = shared.value, [], []
+        for text in texts:
+            words = text.encode().split()
+            counts.append(text_counts(text, words))
+            scores.append(float(table[ngram_buckets(words)].mean()) if words else 0.0)
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        out: dict[str, object] = dict(zip(names, zip(*map(text_counts, texts)))) if texts else {n: [] for n in names}
-        out["log_ratio"] = [float(table[b].mean()) if len(b) else 0.0 for b in map(ngram_buckets, texts)]
+        out: dict[str, object] = {n: [c[i] for c in counts] for i, n in enumerate(names)}
+        out["log_ratio"] = scores
         return out
 
     scored = with_text_columns(
