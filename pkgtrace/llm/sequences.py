@@ -13,18 +13,21 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from pkgtrace.llm.shared_files import new_file, open_filesystem, store
+from pkgtrace.llm.shared_files import new_file, open_filesystem
 from pkgtrace.session import cut_lineage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
+REMEMBERED = 500_000
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -47,61 +50,113 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+class Encoder:
+    """Token ids by a file of byte-pair ranks.
+
+    No token reaches across the start of a blank, so texts are cut at single
+    blanks and each distinct part is encoded once.  In a text with longer runs
+    of blanks the split depends on what follows; it is encoded as a whole.
+    """
+
+    def __init__(self, ranks_path: str):
+        import tiktoken
+        with open(ranks_path, "rb") as f:
+            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end = self.encoding.max_token_value + 1
+        self.known: dict[str, list[int]] = {}
+
+    def parts(self, text: str) -> list[list[int]]:
+        """Ids of the parts of a text, in order."""
+        if not text or "  " in text:
+            return [self.encoding.encode_ordinary(text)]
+        first, *rest = text.split(" ")
+        known, out = self.known, [self.encoding.encode_ordinary(first)]
+        if len(known) > REMEMBERED:
+            known.clear()
+        for part in rest:
+            ids = known.get(part)
+            if ids is None:
+                known[part] = ids = self.encoding.encode_ordinary(" " + part)
+            out.append(ids)
+        return out
+
+    def count(self, text: str) -> int:
+        return sum(map(len, self.parts(text)))
+
+    def encode(self, text: str, kind: np.dtype) -> np.ndarray:
+        """Ids of a text and the end token."""
+        return np.fromiter(chain(chain.from_iterable(self.parts(text)), [self.end]), kind)
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks_path: str):
-    import tiktoken
-    with open(ranks_path, "rb") as f:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def pack_sequences(docs: DataFrame, ranks_path: str, length: int, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """Sequences of ``length`` tokens: ``task, number, n_tokens, doc_ids, tokens``.
-
-    Every document is followed by the end token, whose id is the first that
-    the vocabulary does not use.  The last sequence of a task is filled up
-    with end tokens; ``n_tokens`` counts the tokens before the filling.
-    ``tokens`` holds little-endian ids of two bytes, or four for a large
-    vocabulary.
+def encoder(ranks_path: str) -> Encoder:
+    return Encoder(ranks_path)
+
+
+def tokens_per_task(docs: DataFrame, ranks_path: str) -> dict[int, int]:
+    """Tokens, with one end token per document, that each task of a scan of ``docs`` gets."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += sum(encoder(ranks_path).count(t or "") + 1 for t in batch.column(1).to_pylist())
+        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "n": [total]})
+
+    return {r["task"]: r["n"] for r in docs.mapInArrow(count, "task long, n long").collect()}
+
+
+def pack_sequences(docs: DataFrame, ranks_path: str, length: int, tokens: dict[int, int], key: int) -> DataFrame:
+    """Sequences of ``length`` tokens with their slots: ``slot, n_tokens, doc_ids, tokens``.
+
+    ``docs`` has an id and a text column, ``tokens`` what ``tokens_per_task``
+    gives for it.  Every document is followed by the end token, whose id is
+    the first that the vocabulary does not use.  The last sequence of a task
+    is filled up with end tokens; ``n_tokens`` counts those before the filling.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    sequences = {task: -(-n // length) for task, n in sorted(tokens.items())}
+    before, total = {}, 0
+    for task, n in sequences.items():
+        before[task], total = total, total + n
+    id_type = docs.schema[0].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
-        end, kind = encoding.max_token_value + 1, token_type(encoding.max_token_value + 1)
-        task, number, held, size = TaskContext.get().partitionId(), 0, [], 0
-        rows: list[dict] = []
+        task = TaskContext.get().partitionId()
+        made, held, size = 0, [], 0
+        rows: list[tuple] = []
+
+        def close_sequence() -> None:
+            ids = np.full(length, encoder(ranks_path).end, token_type(encoder(ranks_path).end))
+            ids[:size] = np.concatenate([t for _, t in held])
+            rows.append((size, [d for d, _ in held], ids.tobytes()))
 
-        def row(ids: list, tokens: np.ndarray) -> dict:
-            padded = np.full(length, end, kind)
-            padded[:len(tokens)] = tokens
-            return {"task": task, "number": number + len(rows), "n_tokens": len(tokens), "doc_ids": ids,
-                    "tokens": padded.tobytes()}
+        def flush() -> pa.RecordBatch:
+            slots = permute(np.arange(before[task] + made, before[task] + made + len(rows)), total, key)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(slots), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                names=["slot", "n_tokens", "doc_ids", "tokens"])
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end).astype(kind)
+                ids = encoder(ranks_path).encode(text or "", token_type(encoder(ranks_path).end))
                 while len(ids):
                     taken, ids = ids[:length - size], ids[length - size:]
                     held.append((doc, taken))
                     size += len(taken)
                     if size == length:
-                        rows.append(row([d for d, _ in held], np.concatenate([t for _, t in held])))
+                        close_sequence()
                         held, size = [], 0
                 if len(rows) >= 1000:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    number, rows = number + len(rows), []
+                    yield flush()
+                    made, rows[:] = made + len(rows), []
         if held:
-            rows.append(row([d for d, _ in held], np.concatenate([t for _, t in held])))
+            close_sequence()
+        if made + len(rows) != sequences.get(task, 0):
+            raise RuntimeError("the documents changed between two scans")
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield flush()
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    schema = pa.schema([("task", pa.int32()), ("number", pa.int64()), ("n_tokens", pa.int32()),
-                        ("doc_ids", pa.list_(to_arrow_type(docs.schema[id_col].dataType))), ("tokens", pa.binary())])
-    return docs.select(id_col, text_col).mapInArrow(
-        pack, f"task int, number long, n_tokens int, doc_ids array<{id_type}>, tokens binary")
+    kinds = (pa.int32(), pa.list_(to_arrow_type(id_type)), pa.binary())
+    return docs.mapInArrow(pack, f"slot long, n_tokens int, doc_ids array<{id_type.simpleString()}>, tokens binary")
 
 
 def token_type(largest: int) -> np.dtype:
@@ -115,21 +170,15 @@ def write_training_order(docs: DataFrame, ranks_path: str, folder: str, length:
     ``slot`` is the place in the training order, ``shard`` the file that holds
     it (``shard-<number>.bin`` in ``folder``, ``per_shard`` sequences each),
     ``doc_ids`` the documents it has tokens of.  Null and empty texts give an
-    end token alone.  An empty table writes nothing.
+    end token alone.  An empty table writes nothing.  The documents are
+    tokenized twice, first to count: that is cheaper than storing the tokens
+    until their number, and with it the order, is known.
     """
-    packed = store(pack_sequences(docs, ranks_path, length, id_col, text_col), "packed-sequences")
-    counts = packed.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("task").alias("_task"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-
-    @F.arrow_udf("long")
-    def slot(index: pa.Array) -> pa.Array:
-        return pa.array(permute(index.to_numpy(zero_copy_only=False), total, key))
-
-    placed = (packed.join(offsets, F.col("task") == F.col("_task"))
-              .select(slot(F.col("number") + F.col("_before")).alias("slot"), "n_tokens", "doc_ids", "tokens")
-              .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int")))
+    texts = docs.select(id_col, text_col)
+    tokens = tokens_per_task(texts, ranks_path)
+    total = sum(-(-n // length) for n in tokens.values())
+    placed = pack_sequences(texts, ranks_path, length, tokens, key).withColumn(
+        "shard", F.floor(F.col("slot") / per_shard).cast("int"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -154,13 +203,13 @@ def read_sequences(folder: str, start: int, count: int, length: int = 2048, per_
                    kind: np.dtype = np.dtype("<u2")) -> Iterator[np.ndarray]:
     """Token ids of ``count`` sequences from slot ``start`` on, or up to the last one."""
     stride = length * kind.itemsize
-    store_, name = open_filesystem(folder)
+    files, name = open_filesystem(folder)
     for slot in range(start, start + count):
         if slot == start or slot % per_shard == 0:
             path = f"{name}/shard-{slot // per_shard:06d}.bin"
-            if not store_.get_file_info(path).is_file:
+            if not files.get_file_info(path).is_file:
                 return
-            file = store_.open_input_file(path)
+            file = files.open_input_file(path)
             file.seek(slot % per_shard * stride)
         data = file.read(stride)
         if not data:
