@@ -10,19 +10,16 @@ A coordinate is ``(ecosystem, name, version)``.  Its key is:
 
 Null reads as ``''`` throughout.
 
-Everything runs as JVM expressions except full case folding of names that are
-not plain ASCII: the JVM has no ``casefold`` (its ``lower(upper(x))`` differs
-from Unicode folding on about two hundred code points), so those names, and
-only those, go through a vectorized pandas UDF.  ASCII names, the usual case,
-are handed to the UDF as null and folded by ``lower``.
+Everything runs as JVM expressions.  The JVM has no full case folding, so names
+that are not plain ASCII are folded by a table of the characters that change.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Characters stripped from both ends of ecosystems, names and versions: the
 # characters Python's str.isspace() accepts (white space and the \x1c-\x1f
@@ -55,16 +52,25 @@ def normalize_ecosystem(c: Column) -> Column:
     return F.coalesce(F.try_element_at(aliases, eco), eco)
 
 
-@F.pandas_udf(T.StringType())
-def _casefold(names: pd.Series) -> pd.Series:
-    return names.str.casefold()
+def _foldings() -> dict[str, str]:
+    """Every character that case folding changes, with what it becomes."""
+    characters = (chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    return {c: c.casefold() for c in characters if c.casefold() != c}
+
+
+_FOLDS = _foldings()
+_ONE_TO_ONE = {c: f for c, f in _FOLDS.items() if len(f) == 1}
+_LONGER = {c: f for c, f in _FOLDS.items() if len(f) > 1}
 
 
 def casefold(c: Column) -> Column:
-    """Full Unicode case folding; JVM ``lower`` whenever the text is ASCII."""
+    """Full Unicode case folding: ``lower`` for ASCII text, character by character for the rest."""
     text = F.coalesce(c, F.lit(""))
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.coalesce(_casefold(F.when(~is_ascii, text)), F.lower(text))
+    folded = F.translate(text, "".join(_ONE_TO_ONE), "".join(_ONE_TO_ONE.values()))
+    longer = F.from_json(F.lit(json.dumps(_LONGER)), "map<string,string>")
+    spelled_out = F.array_join(F.transform(F.split(folded, ""), lambda x: F.coalesce(F.try_element_at(longer, x), x)), "")
+    return (F.when(F.length(text) == F.octet_length(text), F.lower(text))
+            .when(text.rlike(f"[{''.join(_LONGER)}]"), spelled_out).otherwise(folded))
 
 
 def normalize_name(ecosystem_key: Column, name: Column) -> Column:

@@ -36,7 +36,7 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # --- coordinates and keys ---------------------------------------------------
 
 def read_coordinates(spark, root) -> DataFrame:
-    return _read_coordinates(_t(spark, root).package_requests)
+    return _read_coordinates(_t(spark, root).package_requests).orderBy("request_seq")
 
 
 def normalize_coordinates(spark, root) -> DataFrame:

@@ -46,7 +46,7 @@ def append_run_attempts(spark, root) -> DataFrame:
     attempts = _t(spark, root).run_attempts
     _append(target, attempts)
     _append(target, attempts)
-    return spark.read.parquet(target).select(*attempts.columns)
+    return spark.read.parquet(target).select(*attempts.columns).orderBy("attempt_seq")
 
 
 # --- cross-checks -----------------------------------------------------------

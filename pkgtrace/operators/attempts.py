@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, normalize_ecosystem, strip_text, with_key
 from pkgtrace.functions.paths import result_prefix
-from pkgtrace.operators.ordinal import group_ordinal
+from pkgtrace.operators.ordinal import group_ordinal, in_slices
 
 LOCAL_SOURCE = "backstabbers"
 REGISTRY_SOURCE = "registry"
@@ -86,13 +86,13 @@ def manifest_anomalies(manifest: DataFrame, seq_col: str = "attempt_seq") -> Dat
     nonblank_ts = F.when(ts != "", ts)
     base = manifest.select(F.col(seq_col).alias("attempt_seq"), "round", "timestamp_utc", "source",
                            "local_archive", "returncode", "timed_out")
-    ordered = base.repartitionByRange("round", "attempt_seq").withColumn("task", F.spark_partition_id())
-    w = Window.partitionBy("task", "round").orderBy("attempt_seq").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = in_slices(base, "round", "attempt_seq")
+    w = Window.partitionBy("_slice", "round").orderBy("attempt_seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("prev_max_local", F.max(nonblank_ts).over(w))
-    slices = ordered.groupBy("task", "round").agg(F.max(nonblank_ts).alias("slice_max"))
-    w2 = Window.partitionBy("round").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    slices = ordered.groupBy("_slice", "round").agg(F.max(nonblank_ts).alias("slice_max"))
+    w2 = Window.partitionBy("round").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier = slices.withColumn("before_max", F.max("slice_max").over(w2)).drop("slice_max")
-    df = local.join(earlier, ["task", "round"]).withColumn(
+    df = local.join(earlier, ["_slice", "round"]).withColumn(
         "prev_max", F.greatest(F.col("prev_max_local"), F.col("before_max")))
 
     archive = strip_text(F.col("local_archive"))
@@ -117,10 +117,10 @@ def epoch_seconds(manifest: DataFrame, zone: str = "UTC", seq_col: str = "attemp
     ``yyyy-MM-dd HH:mm:ss`` (``T`` or space between), read in ``zone``; null
     when blank or unparsable."""
     head = F.regexp_replace(F.substring(F.col("timestamp_utc"), 1, 19), "T", " ")
-    parsed = F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss"))
-    local = F.to_utc_timestamp(parsed, zone) if zone.upper() != "UTC" else parsed
+    # The zone is part of the parsed text, so the session's own zone plays no part.
+    parsed = F.try_to_timestamp(F.concat(head, F.lit(f" {zone}")), F.lit("yyyy-MM-dd HH:mm:ss VV"))
     return manifest.select(F.col(seq_col).alias("attempt_seq"),
-                           F.unix_timestamp(local).cast("double").alias("epoch_seconds"))
+                           F.unix_timestamp(parsed).cast("double").alias("epoch_seconds"))
 
 
 def ingest_run_manifest(manifest: DataFrame, seq_col: str = "attempt_seq") -> DataFrame:

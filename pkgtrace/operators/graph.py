@@ -16,11 +16,12 @@ and plans stay small.  The driver only sees one count per round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 100
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col("node")))
     labels = _checkpoint(all_nodes.distinct().withColumn("label", F.col("node")))
-    for i in range(1, MAX_ROUNDS + 1):
+    for i in count(1):
         # Smallest label among each node's neighbours (and its own).
         neighbour = (e.join(labels.withColumnRenamed("node", "b"), "b")
                      .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_n")))
@@ -65,8 +66,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             old.unpersist()
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -97,6 +97,10 @@ def read_advisories(spark: SparkSession, root: str, skip_bad: bool = True) -> Da
 def read_report_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Exported reports: every Parquet file under ``root``, recursively.
     Empty (zero-byte) files, which the export leaves behind for empty pages,
-    are skipped."""
-    return (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-            .option("ignoreCorruptFiles", True).parquet(root))
+    are skipped; a damaged file is an error."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(root))
+    paths = [r["path"] for r in files.filter("length > 0").select("path").collect()]
+    if not paths:
+        raise ValueError(f"no report file with content under {root}")
+    return spark.read.parquet(*paths)
