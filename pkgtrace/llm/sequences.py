@@ -27,7 +27,7 @@ from pkgtrace.session import cut_lineage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -64,22 +64,25 @@ class Encoder:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = self.encoding.max_token_value + 1
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
-    def parts(self, text: str) -> list[list[int]]:
+    def parts(self, text: str) -> list:
         """Ids of the parts of a text, in order."""
         if not text or "  " in text:
             return [self.encoding.encode_ordinary(text)]
         first, *rest = text.split(" ")
-        known, out = self.known, [self.encoding.encode_ordinary(first)]
+        known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        for part in rest:
-            ids = known.get(part)
-            if ids is None:
-                known[part] = ids = self.encoding.encode_ordinary(" " + part)
-            out.append(ids)
-        return out
+        out = list(map(known.get, rest))
+        if None in out:
+            for i, ids in enumerate(out):
+                if ids is None:
+                    part = rest[i]
+                    if part not in known:
+                        known[part] = tuple(self.encoding.encode_ordinary(" " + part))
+                    out[i] = known[part]
+        return [self.encoding.encode_ordinary(first), *out]
 
     def count(self, text: str) -> int:
         return sum(map(len, self.parts(text)))

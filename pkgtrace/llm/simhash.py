@@ -196,10 +196,10 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
                   text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that with the smallest id.
 
-    Rows are told apart by their place in the input, so of repeated rows one stays.
+    Rows with the same id and text count as one row, and one of them stays.
     """
-    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("place")).alias("__id"),
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body")).alias("__id"),
                        F.struct("*").alias("__doc"), F.col(text_col).alias("__text"))
     groups = near_duplicate_groups(rows.select("__id", "__text"), shingle_words, max_distance, "__id", "__text")
     kept = groups.filter(F.col("__id") == F.col("component_id")).select("__id")
-    return rows.join(kept, "__id", "left_semi").select("__doc.*")
+    return rows.join(kept, "__id", "left_semi").dropDuplicates(["__id"]).select("__doc.*")
