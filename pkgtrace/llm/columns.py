@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _RESULT = "__computed"
+# Texts handled together in a worker: bounds the Python objects alive at once.
+ROWS_AT_ONCE = 256
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[list[str]], dict[str, object]], schema: str,
                       carry: Iterable[str], text_col: str = "text") -> DataFrame:
     """``carry`` columns of ``docs`` plus the columns of ``schema``.
 
-    ``compute`` gets the texts of a batch (null as the empty text) and returns
+    ``compute`` gets some texts at a time (null as the empty text) and returns
     one list or Arrow array per column of ``schema``.
     """
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
     def computed(texts: pa.Array) -> pa.Array:
-        columns = compute([t or "" for t in texts.to_pylist()])
-        arrow = [pa.array(columns[f.name], type=_arrow_type(f.dataType)) for f in fields]
-        return pa.StructArray.from_arrays(arrow, names=fields.names)
+        parts = []
+        for start in range(0, max(1, len(texts)), ROWS_AT_ONCE):
+            columns = compute([t or "" for t in texts.slice(start, ROWS_AT_ONCE).to_pylist()])
+            arrow = [pa.array(columns[f.name], type=_arrow_type(f.dataType)) for f in fields]
+            parts.append(pa.StructArray.from_arrays(arrow, names=fields.names))
+        return pa.concat_arrays(parts)
 
     kept = [c for c in carry if c not in fields.names]
     return (docs.select(*[F.col(f"`{c}`") for c in kept], computed(F.col(text_col)).alias(_RESULT))

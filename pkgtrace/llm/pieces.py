@@ -25,7 +25,7 @@ from pkgtrace.llm.columns import with_text_columns
 MARK = "▁"
 MARK_BYTES = MARK.encode()
 PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 class CharacterMap:

@@ -86,17 +86,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, carry=("doc_id",), text_c
     """
     def compute(texts: list[str]) -> dict[str, object]:
         counter = piece_counter(tokenizer_path)
-        return {"n_bytes": [len(t.encode()) for t in texts], "n_tokens": small_batches(counter.count, texts)}
+        return {"n_bytes": [len(t.encode()) for t in texts], "n_tokens": counter.count(texts)}
 
     return with_text_columns(docs, compute, "n_bytes long, n_tokens long", carry, text_col)
-
-
-def small_batches(count, texts: list[str], chars: int = 4_000_000) -> list[int]:
-    """Apply ``count`` to runs of texts of bounded total length."""
-    out, start, size = [], 0, 0
-    for end, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= chars or end == len(texts):
-            out += count(texts[start:end])
-            start, size = end, 0
-    return out
