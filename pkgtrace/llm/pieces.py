@@ -25,7 +25,7 @@ from pkgtrace.llm.columns import with_text_columns
 MARK = "▁"
 MARK_BYTES = MARK.encode()
 PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 
 class CharacterMap:
@@ -124,29 +124,36 @@ class PieceEncoder:
         self.plain = SentencePieceProcessor(model_proto=model.SerializeToString())
         bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.separable = bpe and not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
-
-    def _part(self, part: str) -> tuple[list[int], list[int]]:
-        """Ids of a normalized part, and the bytes each covers."""
-        found = self.known.get(part)
-        if found is None:
-            pieces = self.plain.encode(part, return_type="proto").pieces
-            sizes = [1 if self.plain.is_byte(p.id) else len(p.surface.encode()) for p in pieces]
-            found = [p.id for p in pieces], sizes
-            if len(part) < 100:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[part] = found
+        # Bytes of normalized text that each piece covers.
+        self.sizes = np.array([1 if self.plain.is_byte(i) else len(p.piece.encode()) for i, p in enumerate(model.pieces)])
+        self.known: dict[str, list[int]] = {}
+
+    def _parts(self, parts: list[str]) -> list[list[int]]:
+        """Ids of normalized parts, each distinct one encoded once."""
+        found = list(map(self.known.get, parts))
+        if None in found:
+            new = list({p for p, ids in zip(parts, found) if ids is None})
+            encoded = dict(zip(new, self.plain.encode(new, num_threads=1)))
+            found = [encoded[p] if ids is None else ids for p, ids in zip(parts, found)]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known.update((p, ids) for p, ids in encoded.items() if len(p) < 100)
         return found
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids and, for each, the byte of the source text where it ends."""
         normalized, source = self.normalizer(text)
         whole = normalized.decode()
-        found = [self._part(p) for p in (PARTS.findall(whole) if self.separable else [whole] if whole else [])]
-        ids = np.fromiter(chain.from_iterable(f[0] for f in found), np.int32)
-        sizes = np.fromiter(chain.from_iterable(f[1] for f in found), np.int64)
-        return ids, source[np.cumsum(sizes)].astype(np.int32) if len(ids) else ids
+        if not whole:
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        found = self._parts(PARTS.findall(whole) if self.separable else [whole])
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        ends = np.cumsum(self.sizes[ids])
+        if ends[-1] != len(normalized):  # unknown text: only the library can tell what such a piece covers
+            pieces = self.plain.encode(whole, return_type="proto").pieces
+            ids = np.array([p.id for p in pieces], np.int32)
+            ends = np.cumsum([len(p.surface.encode()) for p in pieces])
+        return ids, source[ends].astype(np.int32)
 
 
 @lru_cache(maxsize=2)
