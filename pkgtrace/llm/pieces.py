@@ -132,8 +132,8 @@ class PieceEncoder:
         """Ids of normalized parts, each distinct one encoded once."""
         found = list(map(self.known.get, parts))
         if None in found:
-            new = list({p for p, ids in zip(parts, found) if ids is None})
-            encoded = dict(zip(new, self.plain.encode(new, num_threads=1)))
+            # One call per part: calls with lists start threads, which can block in a forked worker.
+            encoded = {p: self.plain.encode(p) for p in {p for p, ids in zip(parts, found) if ids is None}}
             found = [encoded[p] if ids is None else ids for p, ids in zip(parts, found)]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
