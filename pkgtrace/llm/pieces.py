@@ -25,7 +25,7 @@ from pkgtrace.llm.columns import with_text_columns
 MARK = "▁"
 MARK_BYTES = MARK.encode()
 PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class CharacterMap:
@@ -182,7 +182,7 @@ def encode_documents(docs: DataFrame, model_path: str, add_end: bool = True, car
             all_ends.append(ends)
             offsets.append(offsets[-1] + len(ids))
             decoded.append(encoder.library.decode(ids.tolist()))
-        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([[], *x]), pa.int32()))
+        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *x])))
                  for x in (all_ids, all_ends)]
         return {"ids": lists[0], "ends": lists[1], "decoded": decoded}
 
