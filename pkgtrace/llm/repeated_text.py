@@ -212,8 +212,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lambda batches: _context_rows(batches, min_bytes, anchor),
         f"doc {id_type}, body long, first int, windows short, before short, anchor long, context long"), "contexts")
 
-    # Most anchors occur once; all that follows works on the others alone.
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Most anchors occur once; all that follows works on the others alone.  They
+    # are stored so that the join reads both sides from shuffles of their own,
+    # which lets Spark split a very common anchor over several tasks.
+    again = store(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"),
+                  "shared-anchors")
     found = store(found.join(again, "anchor", "left_semi"), "shared-contexts")
     one_of = F.min(F.struct("body", "doc", "first", "windows", "before")).alias("one")
     distinct = found.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("copies"), one_of)
