@@ -24,6 +24,7 @@ from pkgtrace.plans import planning, recovery
 from pkgtrace.session import cut_lineage
 from pkgtrace.sources.coordinates import read_coordinates as _read_coordinates
 from pkgtrace.sources.tables import Tables
+from pkgtrace.sources.writers import publish, publish_status_report
 
 # Hosts of the package mirrors the saved artifact table was fetched from.
 MIRROR_HOSTS = ("npm.pkgmirror.test", "files.pkgmirror.test", "gems.pkgmirror.test", "crates.pkgmirror.test")
@@ -86,7 +87,7 @@ def epoch_seconds(spark, root) -> DataFrame:
 
 
 def ingest_run_manifest(spark, root) -> DataFrame:
-    return attempts.ingest_run_manifest(_t(spark, root).run_attempts)
+    return publish(attempts.ingest_run_manifest(_t(spark, root).run_attempts), "typed-manifest")
 
 
 def timeout_rates(spark, root) -> DataFrame:
@@ -117,15 +118,19 @@ def labelled_dataset(spark, root, keep_keys: bool = False) -> DataFrame:
 
 
 def build_labelled_dataset(spark, root) -> DataFrame:
-    return labelled_dataset(spark, root)
+    """The current dataset, published as a new snapshot."""
+    return publish(labelled_dataset(spark, root), "labelled-dataset")
 
 
 def filename_catalogue(spark, root) -> DataFrame:
-    return catalogue.filename_catalogue(_t(spark, root).archive_files)
+    return publish(catalogue.filename_catalogue(_t(spark, root).archive_files), "filename-catalogue")
 
 
 def advisory_catalogue(spark, root) -> DataFrame:
-    return catalogue.advisory_catalogue(_t(spark, root).advisories)
+    """The catalogue, published beside the advisories that name no package."""
+    advisories = _t(spark, root).advisories
+    return publish(catalogue.advisory_catalogue(advisories), "advisory-catalogue",
+                   without_affected=catalogue.advisories_without_affected(advisories))
 
 
 def legacy_dataset(spark, root) -> DataFrame:
@@ -135,7 +140,9 @@ def legacy_dataset(spark, root) -> DataFrame:
 
 
 def build_legacy_dataset(spark, root) -> DataFrame:
-    return legacy_dataset(spark, root)
+    """The legacy dataset, published beside a list of the report files that did not parse."""
+    return publish(legacy_dataset(spark, root), "legacy-dataset",
+                   unparsable=dataset_plan.unparsable_reports(_t(spark, root).run_reports))
 
 
 def sub_labels_by_prefix(spark, root) -> DataFrame:
@@ -149,8 +156,8 @@ def label_export_by_catalogue(spark, root) -> DataFrame:
     cat = catalogue.advisory_catalogue(t.advisories)
     rows = t.export_reports.select("row_number", F.col("package.Ecosystem").alias("Ecosystem"),
                                    F.col("package.Name").alias("Name"), F.col("package.Version").alias("Version"))
-    return label_by_catalogue(rows, cat, "Ecosystem", "Name", "Version").select(
-        "row_number", "Ecosystem", "Name", "Version", "Label")
+    labelled = label_by_catalogue(rows, cat, "Ecosystem", "Name", "Version")
+    return publish(labelled.select("row_number", "Ecosystem", "Name", "Version", "Label"), "labelled-export")
 
 
 # --- statistics -------------------------------------------------------------
@@ -216,15 +223,20 @@ def completed_flags(spark, root) -> DataFrame:
     return _completed_flags(_read_coordinates(t.package_requests), t.run_reports)
 
 
-def plan_sandbox_runs(spark, root) -> DataFrame:
+def worklist(spark, root) -> DataFrame:
     t = _t(spark, root)
     return planning.plan_sandbox_runs(_read_coordinates(t.package_requests), t.archive_files, t.sidecars,
                                       t.run_reports)
 
 
+def plan_sandbox_runs(spark, root) -> DataFrame:
+    """The worklist, published for the sandbox hosts."""
+    return publish(worklist(spark, root), "worklist")
+
+
 def run_summary(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return planning.run_summary(plan_sandbox_runs(spark, root), t.run_attempts, t.run_reports)
+    return planning.run_summary(worklist(spark, root), t.run_attempts, t.run_reports)
 
 
 def advisory_reference_index(spark, root) -> DataFrame:
@@ -258,11 +270,12 @@ def audit(spark, root, start: int = 1, limit: int | None = None) -> DataFrame:
 
 
 def audit_archive_recovery(spark, root) -> DataFrame:
-    return audit(spark, root)
+    """The audit table, stored with a JSON summary of its statuses."""
+    return publish_status_report(audit(spark, root), "recovery_status", "recovery-audit")
 
 
 def audit_status_summary(spark, root) -> DataFrame:
-    return audit_plan.status_summary(audit(spark, root), "recovery_status")
+    return audit_plan.status_summary(audit_archive_recovery(spark, root), "recovery_status")
 
 
 def archive_coverage(spark, root) -> DataFrame:
@@ -302,8 +315,9 @@ def store_paths(spark, root) -> DataFrame:
 
 def verify_recovered_artifacts(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return recovery.verify_recovered_artifacts(_stored_candidates(spark, root), t.registry_responses,
-                                               t.fetched_artifacts, t.archive_store, MIRROR_HOSTS)
+    verified = recovery.verify_recovered_artifacts(_stored_candidates(spark, root), t.registry_responses,
+                                                   t.fetched_artifacts, t.archive_store, MIRROR_HOSTS)
+    return publish_status_report(verified, "status", "recovered-artifacts")
 
 
 def store_conflicts(spark, root) -> DataFrame:

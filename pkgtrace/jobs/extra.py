@@ -6,14 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pkgtrace.functions.keys import KEY_COLUMNS
+from pkgtrace.functions.keys import KEY_COLUMNS, with_key
 from pkgtrace.jobs.core import _t, labelled_dataset, legacy_dataset
-from pkgtrace.operators import admission, approx, archives, catalogue, events, graph, models
-from pkgtrace.plans import analytics
-from pkgtrace.session import shared_dir
+from pkgtrace.operators import admission, approx, archives, attempts, catalogue, events, graph, models
+from pkgtrace.operators.advisories import advisory_reference_index
+from pkgtrace.plans import analytics, releases
+from pkgtrace.session import cut_lineage, shared_dir
 from pkgtrace.sources import export as export_source
 from pkgtrace.sources.reports import ingest_round_reports as _ingest
+from pkgtrace.sources.reports import write_ingested
 from pkgtrace.sources.writers import append_run_attempts as _append
+from pkgtrace.sources.writers import publish
 from pkgtrace.streaming import admission as stream_admission
 from pkgtrace.streaming.incremental import refresh_dataset_incremental as _refresh
 from pkgtrace.streaming.tables import table_stream
@@ -22,8 +25,11 @@ from pkgtrace.streaming.tables import table_stream
 # --- ingestion and export ---------------------------------------------------
 
 def ingest_round_reports(spark, root) -> DataFrame:
-    good, _ = _ingest(_t(spark, root).run_reports)
-    return good
+    """Good reports stored by round, the others in quarantine beside them; returns the stored good ones."""
+    good, quarantine = _ingest(_t(spark, root).run_reports)
+    folder = shared_dir(spark, "round-reports")
+    write_ingested(good, quarantine, folder)
+    return spark.read.schema(good.schema).parquet(f"{folder}/reports").select(*good.columns)
 
 
 def report_quarantine(spark, root) -> DataFrame:
@@ -32,7 +38,9 @@ def report_quarantine(spark, root) -> DataFrame:
 
 
 def export_pages(spark, root) -> DataFrame:
-    return export_source.export_pages(_t(spark, root).export_reports)
+    """The export written page by page; returns which row went to which page."""
+    pages = export_source.write_export_pages(_t(spark, root).export_reports, shared_dir(spark, "export-pages"))
+    return pages.select("row_number", "page_end")
 
 
 def export_repeats(spark, root) -> DataFrame:
@@ -43,10 +51,10 @@ def append_run_attempts(spark, root) -> DataFrame:
     """Append the run manifest to a fresh manifest table twice over; the
     second pass adds nothing, and the table is returned in seq order."""
     target = shared_dir(spark, "manifest") + "/analysis_runs"
-    attempts = _t(spark, root).run_attempts
-    _append(target, attempts)
-    _append(target, attempts)
-    return spark.read.parquet(target).select(*attempts.columns).orderBy("attempt_seq")
+    batch = _t(spark, root).run_attempts
+    _append(target, batch)
+    _append(target, batch)
+    return spark.read.parquet(target).select(*batch.columns).orderBy("attempt_seq")
 
 
 # --- cross-checks -----------------------------------------------------------
@@ -79,6 +87,40 @@ def repeated_report_files(spark, root) -> DataFrame:
     return analytics.repeated_report_files(_t(spark, root).run_reports)
 
 
+# --- releases ---------------------------------------------------------------
+
+def attack_type_by_ecosystem(spark, root) -> DataFrame:
+    return releases.attack_type_by_ecosystem(labelled_dataset(spark, root))
+
+
+def snapshot_diff(spark, root) -> DataFrame:
+    """Changes since the last release, stored with the number of keys per change."""
+    old = with_key(_t(spark, root).released_dataset, "ecosystem", "name", "version")
+    diff = cut_lineage(releases.snapshot_diff(old, labelled_dataset(spark, root, keep_keys=True)))
+    return publish(diff, "release-changes", per_change=diff.groupBy("change").count())
+
+
+def reconcile_runs(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return releases.reconcile_runs(t.run_attempts, t.run_reports)
+
+
+def known_malware_funnel(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return releases.known_malware_funnel(
+        advisory_reference_index(t.advisories), archives.archive_content_index(t.archive_files),
+        attempts.latest_local_attempts(t.run_attempts), admission.best_report_per_key(t.run_reports, t.run_attempts))
+
+
+def suspect_versions(spark, root) -> DataFrame:
+    return releases.suspect_versions(labelled_dataset(spark, root, keep_keys=True))
+
+
+def malicious_indicators(spark, root) -> DataFrame:
+    """Indicators of malicious packages, published as a file."""
+    return publish(releases.malicious_indicators(labelled_dataset(spark, root, keep_keys=True)), "indicators")
+
+
 # --- sizing statistics ------------------------------------------------------
 
 def approx_distinct_packages(spark, root) -> DataFrame:

@@ -49,14 +49,15 @@ def export_pages(export: DataFrame, start: int = 0, stop: int | None = None, siz
 
 
 def write_export_pages(export: DataFrame, out_dir: str, start: int = 0, stop: int | None = None,
-                       size: int = 500) -> None:
+                       size: int = 500) -> DataFrame:
     """One CSV and one Parquet file per page, in ``page_end=<offset>`` folders
-    under ``out_dir/csv`` and ``out_dir/parquet``."""
-    rows = paged_rows(export, start, stop, size)
-    pages = rows.repartition("page_end")
-    pages.write.mode("overwrite").partitionBy("page_end").parquet(f"{out_dir}/parquet")
-    csv_ready(pages).write.mode("overwrite").partitionBy("page_end").option("header", True) \
+    under ``out_dir/csv`` and ``out_dir/parquet``; returns the stored rows."""
+    pages = paged_rows(export, start, stop, size).repartition("page_end")
+    pages.write.partitionBy("page_end").parquet(f"{out_dir}/parquet")
+    stored = export.sparkSession.read.schema(pages.schema).parquet(f"{out_dir}/parquet")
+    csv_ready(stored).repartition("page_end").write.partitionBy("page_end").option("header", True) \
         .option("escape", '"').csv(f"{out_dir}/csv")
+    return stored
 
 
 def export_repeats(export: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def read_export_page_files(spark, folder: str) -> DataFrame:
     headers and the file names (metadata) reach the driver.
     """
     lines = (spark.read.option("pathGlobFilter", "package-analysis-*.csv").text(folder)
-             .select("value", F.col("_metadata.file_path").alias("file"),
+             .select("value", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
                      F.col("_metadata.file_block_start").alias("block")))
     lines = lines.filter(F.col("file").rlike(PAGE_FILE) & (F.col("block") == 0))
     headers = (lines.withColumn("_pos", F.monotonically_increasing_id())

@@ -7,13 +7,20 @@ file goes to a quarantine table with the first reason that applies.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from pkgtrace.session import cut_lineage
 
+EVENT_LISTS = ("Files", "Sockets", "Commands", "DNS")
 PHASE = T.StructType([
     T.StructField("Status", T.StringType()),
-    *[T.StructField(f, T.ArrayType(T.StringType())) for f in ("Files", "Sockets", "Commands", "DNS")],
+    *[T.StructField(f, T.ArrayType(T.StringType())) for f in EVENT_LISTS],
 ])
 PACKAGE = T.StructType([T.StructField(f, T.StringType()) for f in ("Ecosystem", "Name", "Version")])
 # A result file as written by the sandbox: phases keyed by name, event items
@@ -47,26 +54,94 @@ def write_ingested(good: DataFrame, quarantine: DataFrame, out_dir: str, mode: s
     quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
 
 
+def _text(value) -> str | None:
+    """A JSON value as text: strings as they are, others as compact JSON."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode("utf-8", "replace").decode()
+
+
+def parse_report(content: bytes) -> dict:
+    """``outcome``, ``package`` and ``analysis`` of one result file.
+
+    A phase or list of the wrong type is null and hides nothing else.
+    """
+    if not content:
+        return {"outcome": "empty"}
+    try:
+        report = json.loads(content.decode())
+    except (ValueError, RecursionError):
+        return {"outcome": "bad_json"}
+    package = report.get("Package") if isinstance(report, dict) else None
+    if not isinstance(package, dict):
+        return {"outcome": "package_not_object"}
+    analysis = report.get("Analysis")
+    phases = None
+    if isinstance(analysis, dict):
+        phases = [(_text(name), None if not isinstance(phase, dict) else {
+            "Status": _text(phase.get("Status")),
+            **{f: [_text(x) for x in phase[f]] if isinstance(phase.get(f), list) else None for f in EVENT_LISTS},
+        }) for name, phase in analysis.items()]
+    return {"outcome": "read", "package": {f: _text(package.get(f)) for f in PACKAGE.names}, "analysis": phases}
+
+
+def read_report_files(spark: SparkSession, root: str, strict: bool = False, recursive: bool = True) -> DataFrame:
+    """One row per file under ``root``: ``path``, ``file_name``, ``mtime``,
+    ``outcome``, ``package``, ``analysis`` and the text of files that did not parse.
+
+    ``outcome`` is ``empty``, ``bad_json``, ``package_not_object`` or ``read``.
+    With ``strict``, files that are neither read nor empty are an error that
+    names them (the first hundred).
+    """
+    parsed_type = T.StructType([T.StructField("outcome", T.StringType()), *REPORT_FILE_SCHEMA.fields])
+    parsed_type = T.StructType([T.StructField(f.name.lower(), f.dataType) for f in parsed_type])
+
+    @F.arrow_udf(parsed_type)
+    def parsed(contents: pa.Array) -> pa.Array:
+        return pa.array([parse_report(c.as_py()) for c in contents], to_arrow_type(parsed_type))
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(root)
+    def one_form(name):  # file:/x and file:///x are the same
+        return F.regexp_replace(name, "^([^:/]+):/+", "$1:/")
+
+    uri = one_form(F.col("_metadata.file_path")).alias("uri")
+    read = files.select(uri, F.unix_seconds("modificationTime").alias("mtime"), "content", parsed("content").alias("p"))
+    # Spark lists empty files but does not read them.
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "uri string").select(
+        one_form(F.col("uri")).alias("uri"))
+    empty = listed.join(files.select(uri), "uri", "left_anti").withColumn("content", F.lit(b""))
+    empty = empty.withColumn("p", parsed("content"))
+    # A plus sign in a file URI is a plus sign.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    rows = read.unionByName(empty, allowMissingColumns=True).withColumn("path", path).select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "mtime", "p.*",
+                       F.when(F.col("p.outcome").isin("empty", "bad_json"),
+                              F.make_valid_utf8(F.col("content").cast("string"))).alias("raw_text"))
+    if strict:
+        rows = cut_lineage(rows)
+        bad = rows.filter(~F.col("outcome").isin("read", "empty")).select("path", "outcome").orderBy("path").take(100)
+        if bad:
+            raise ValueError("bad report files: " + ", ".join(f"{r.path} ({r.outcome})" for r in bad))
+    return rows
+
+
+def summarize_report_files(files: DataFrame) -> DataFrame:
+    """``file_name``, ``outcome``, the package's texts and ``records``, the event items of all phases."""
+    def items(phase):
+        return sum((F.coalesce(F.array_size(phase[f]), F.lit(0)) for f in EVENT_LISTS), F.lit(0))
+
+    phases = F.coalesce(F.map_values("analysis"), F.array().cast(T.ArrayType(PHASE)))
+    records = F.aggregate(phases, F.lit(0).cast("long"), lambda n, phase: n + items(phase))
+    return files.select("file_name", "outcome", "package.*", F.when(F.col("outcome") == "read", records).alias("records"))
+
+
 def read_report_json(spark: SparkSession, root: str, round_name: str, priority: int,
-                     recursive: bool = False) -> DataFrame:
-    """Read one round's result files (one JSON object per file).
+                     recursive: bool = False, strict: bool = False) -> DataFrame:
+    """One round's result files as rows for ingestion, one per file.
 
-    Each file becomes one row with its name and modification time; a file that
-    does not parse keeps its text in ``raw_text`` and has null package and
-    analysis, so ingestion can quarantine it.
+    A file that does not parse keeps its text in ``raw_text`` and has null
+    package and analysis, so ingestion can quarantine it.
     """
-    schema = T.StructType([*REPORT_FILE_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
-    reader = (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_corrupt_record"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    df = reader.json(root)
-    file_name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    return df.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("report_id"),
-        F.lit(round_name).alias("round"), F.lit(priority).cast("int").alias("priority"),
-        F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.unix_seconds(F.col("_metadata.file_modification_time")).alias("mtime"),
-        F.col("Package").alias("package"), F.col("Analysis").alias("analysis"),
-        F.col("_corrupt_record").alias("raw_text"),
-    )
+    return read_report_files(spark, root, strict, recursive).select(
+        F.xxhash64("path").alias("report_id"), F.lit(round_name).alias("round"),
+        F.lit(priority).cast("int").alias("priority"), "file_name", "mtime", "package", "analysis", "raw_text")

@@ -25,6 +25,7 @@ REQUIRED_COLUMNS = {
     "registry_responses": ("response_id", "service", "ecosystem", "name", "version", "url", "status", "body"),
     "fetched_artifacts": ("url", "final_url", "status", "declared_length", "content"),
     "archive_store": ("archive_path", "sha256"),
+    "released_dataset": ("row_id", "ecosystem", "name", "version", "label", "sub_label"),
 }
 
 

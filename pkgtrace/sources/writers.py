@@ -2,9 +2,9 @@
 
 Datasets are written as Parquet (types kept) and as CSV (lists as JSON text,
 quotes doubled as in RFC 4180 so any CSV reader gets the JSON back).
-A snapshot is published only after both copies are complete: each copy is
-written by Spark's output committer, and a ``_PUBLISHED`` marker naming both
-goes last, so readers that wait for the marker never see half a snapshot.
+Every snapshot has a folder of its own and is never changed.  It is computed
+once: the CSV copy is made from the stored Parquet.  A ``_PUBLISHED`` marker
+naming both goes last, so readers that wait for it never see half a snapshot.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pkgtrace.session import shared_dir
+
 
 def csv_ready(df: DataFrame) -> DataFrame:
     """Arrays, maps and structs as JSON text; binary as hex; other columns as is."""
@@ -34,22 +36,45 @@ def _write_marker(spark, path: str, payload: dict) -> None:
         .coalesce(1).write.mode("overwrite").text(path)
 
 
-def write_dataset(df: DataFrame, out_dir: str) -> dict:
-    """Write ``out_dir/parquet`` and ``out_dir/csv``, then the publish marker."""
-    df.write.mode("overwrite").parquet(f"{out_dir}/parquet")
-    csv_ready(df).write.mode("overwrite").option("header", True).option("escape", '"') \
-        .csv(f"{out_dir}/csv")
+def _store_twice(df: DataFrame, out_dir: str, csv_name: str) -> DataFrame:
+    """The rows as Parquet and, from there, as CSV; returns the stored rows."""
+    df.write.parquet(f"{out_dir}/parquet")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/parquet")
+    csv_ready(stored).write.option("header", True).option("escape", '"').csv(f"{out_dir}/{csv_name}")
+    return stored
+
+
+def write_dataset(df: DataFrame, out_dir: str, **beside: DataFrame) -> dict:
+    """Write ``out_dir/parquet``, ``out_dir/csv`` and the tables ``beside`` them, then the marker.
+
+    Fails if ``out_dir`` holds a snapshot already.
+    """
+    _store_twice(df, out_dir, "csv")
+    for name, table in beside.items():
+        table.write.parquet(f"{out_dir}/{name}")
     payload = {"parquet": f"{out_dir}/parquet", "csv": f"{out_dir}/csv"}
     _write_marker(df.sparkSession, f"{out_dir}/_PUBLISHED", payload)
     return payload
 
 
+def publish(df: DataFrame, purpose: str, **beside: DataFrame) -> DataFrame:
+    """Write a snapshot to a new shared folder; returns the stored rows."""
+    payload = write_dataset(df, shared_dir(df.sparkSession, purpose), **beside)
+    return df.sparkSession.read.schema(df.schema).parquet(payload["parquet"])
+
+
+def publish_status_report(df: DataFrame, status_col: str, purpose: str) -> DataFrame:
+    """Write a status report to a new shared folder; returns the stored detail rows."""
+    out_dir = shared_dir(df.sparkSession, purpose)
+    write_status_report(df, status_col, out_dir)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/parquet")
+
+
 def write_status_report(df: DataFrame, status_col: str, out_dir: str, total_key: str = "total") -> dict:
-    """The detail table as CSV (a header even when empty) and a JSON summary
-    of counts per status, sorted by status."""
-    csv_ready(df).coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"') \
-        .csv(f"{out_dir}/detail")
-    counts = df.groupBy(status_col).count().collect()
+    """The detail table as Parquet and as CSV (a header even when empty), and a
+    JSON summary of counts per status, sorted by status."""
+    stored = _store_twice(df, out_dir, "detail")
+    counts = stored.groupBy(status_col).count().collect()
     by_status = {r[status_col]: r["count"] for r in sorted(counts, key=lambda r: str(r[status_col]))}
     summary = {total_key: int(sum(by_status.values())), "by_status": by_status}
     _write_marker(df.sparkSession, f"{out_dir}/summary", summary)

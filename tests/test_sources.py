@@ -10,6 +10,8 @@ import pytest
 
 from pkgtrace.sources.coordinates import read_coordinates_csv
 from pkgtrace.sources.files import read_advisories, read_attack_metrics, read_run_manifest
+from pkgtrace.sources.reports import (ingest_round_reports, read_report_files, read_report_json,
+                                      summarize_report_files)
 
 
 def _write(folder, name, text):
@@ -60,3 +62,26 @@ def test_advisories_skip_or_fail_on_bad_files(spark):
     assert rows[0].affected[0].versions == ["1.0"]
     with pytest.raises(Exception):
         read_advisories(spark, folder, skip_bad=False).collect()
+
+
+def test_every_report_file_is_accounted_for(spark):
+    folder = tempfile.mkdtemp(prefix="report files-")
+    # Made-up result files, some of them damaged on purpose.
+    texts = {"good.json": '{"Package":{"Name":"a"},"Analysis":{"import":{"Files":[{"Path":"/x"},"y"],"DNS":3},"install":"no"}}',
+             "empty.json": "", "cut.json": '{"Package":{"Name"', "two.json": '{"Package":{}} {}', "list.json": "[1]",
+             "deep/text.json": '{"Package":"a"}'}
+    for name, text in texts.items():
+        _write(folder, name, text)
+    files = read_report_files(spark, folder)
+    got = {r.file_name: tuple(r)[1:] for r in summarize_report_files(files).collect()}
+    bad = (None, None, None, None)
+    assert got == {"good.json": ("read", None, "a", None, 2), "empty.json": ("empty", *bad), "cut.json": ("bad_json", *bad),
+                   "two.json": ("bad_json", *bad), "list.json": ("package_not_object", *bad),
+                   "text.json": ("package_not_object", *bad)}
+    good, quarantine = ingest_round_reports(read_report_json(spark, folder, "r", 0, recursive=True))
+    assert [r.analysis["import"].Files for r in good.collect()] == [['{"Path":"/x"}', "y"]]
+    assert {r.file_name: r.reason for r in quarantine.collect()} == {
+        "empty.json": "unparsable", "cut.json": "unparsable", "two.json": "unparsable",
+        "list.json": "package_not_object", "text.json": "package_not_object"}
+    with pytest.raises(ValueError, match="cut.json"):
+        read_report_files(spark, folder, strict=True)
