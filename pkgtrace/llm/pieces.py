@@ -5,16 +5,11 @@ found in its compiled character map is replaced, over and over, and blanks
 become a visible mark.  The normalizer here records the source byte of every
 normalized byte, so each piece can be projected back to a span of the
 original text.
-
-No piece reaches across the start of a marked blank, so the normalized text is
-cut there and every distinct part is encoded once per worker.
 """
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +19,6 @@ from pkgtrace.llm.columns import with_text_columns
 
 MARK = "▁"
 MARK_BYTES = MARK.encode()
-PARTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-REMEMBERED = 100_000
 
 
 class CharacterMap:
@@ -122,23 +115,8 @@ class PieceEncoder:
         model.normalizer_spec.add_dummy_prefix = False
         model.normalizer_spec.remove_extra_whitespaces = False
         self.plain = SentencePieceProcessor(model_proto=model.SerializeToString())
-        bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
-        self.separable = bpe and not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
         # Bytes of normalized text that each piece covers.
         self.sizes = np.array([1 if self.plain.is_byte(i) else len(p.piece.encode()) for i, p in enumerate(model.pieces)])
-        self.known: dict[str, list[int]] = {}
-
-    def _parts(self, parts: list[str]) -> list[list[int]]:
-        """Ids of normalized parts, each distinct one encoded once."""
-        found = list(map(self.known.get, parts))
-        if None in found:
-            # One call per part: calls with lists start threads, which can block in a forked worker.
-            encoded = {p: self.plain.encode(p) for p in {p for p, ids in zip(parts, found) if ids is None}}
-            found = [encoded[p] if ids is None else ids for p, ids in zip(parts, found)]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known.update((p, ids) for p, ids in encoded.items() if len(p) < 100)
-        return found
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids and, for each, the byte of the source text where it ends."""
@@ -146,8 +124,7 @@ class PieceEncoder:
         whole = normalized.decode()
         if not whole:
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        found = self._parts(PARTS.findall(whole) if self.separable else [whole])
-        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        ids = np.array(self.plain.encode(whole), np.int32)
         ends = np.cumsum(self.sizes[ids])
         if ends[-1] != len(normalized):  # unknown text: only the library can tell what such a piece covers
             pieces = self.plain.encode(whole, return_type="proto").pieces
