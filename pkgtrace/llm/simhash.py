@@ -49,13 +49,12 @@ def fingerprint(text: str, shingle_words: int) -> int:
     ends = np.cumsum(lengths) - 1
     starts = (ends - lengths + 1)[:len(words) - shingle_words + 1].tolist()
     ends = ends[shingle_words - 1:].tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, ends)], dtype="<u8")
+    digest = xxhash.xxh64_digest
+    hashes = np.frombuffer(b"".join([digest(joined[a:b], SEED) for a, b in zip(starts, ends)]), np.uint8).reshape(-1, 8)
     ones = np.zeros(64, np.int64)
     for i in range(0, len(hashes), 4096):
-        bits = np.unpackbits(hashes[i:i + 4096].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones += bits.sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+        ones += np.unpackbits(hashes[i:i + 4096], axis=1).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * ones > len(hashes)).view(">u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, carry=("doc_id",), text_col: str = "text") -> DataFrame:
