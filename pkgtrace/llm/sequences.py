@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pkgtrace.session import cut_lineage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -64,32 +63,40 @@ class Encoder:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = self.encoding.max_token_value + 1
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.kind = token_type(self.end)
+        self.sizes = np.zeros(self.end, np.int64)  # bytes of text that each token covers
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        self.known: dict[str, bytes] = {}
 
-    def parts(self, text: str) -> list:
-        """Ids of the parts of a text, in order."""
+    def packed(self, text: str) -> bytes:
+        """Ids of a text, as numbers of type ``kind``."""
         if not text or "  " in text:
-            return [self.encoding.encode_ordinary(text)]
+            return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
         first, *rest = text.split(" ")
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        out = list(map(known.get, rest))
-        if None in out:
-            for i, ids in enumerate(out):
-                if ids is None:
-                    part = rest[i]
-                    if part not in known:
-                        known[part] = tuple(self.encoding.encode_ordinary(" " + part))
-                    out[i] = known[part]
-        return [self.encoding.encode_ordinary(first), *out]
+        found = list(map(self.known.get, rest))
+        if None in found:
+            new = list(dict.fromkeys(p for p, ids in zip(rest, found) if ids is None))
+            encoded = dict(zip(new, self._together(new)))
+            found = [encoded[p] if ids is None else ids for p, ids in zip(rest, found)]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known.update((p, ids) for p, ids in encoded.items() if len(p) < 100)
+        return np.array(self.encoding.encode_ordinary(first), self.kind).tobytes() + b"".join(found)
+
+    def _together(self, parts: list[str]) -> list[bytes]:
+        """Ids of each of some parts with the blank before it; only the last part can be empty."""
+        ids = np.array(self.encoding.encode_ordinary(" " + " ".join(parts)), self.kind)
+        wanted = np.cumsum([len(p.encode()) + 1 for p in parts])
+        last = (self.kind.itemsize * (np.searchsorted(np.cumsum(self.sizes[ids]), wanted) + 1)).tolist()
+        joined = ids.tobytes()
+        return [joined[a:b] for a, b in zip([0, *last], last)]
 
     def count(self, text: str) -> int:
-        return sum(map(len, self.parts(text)))
+        return len(self.packed(text)) // self.kind.itemsize
 
-    def encode(self, text: str, kind: np.dtype) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text and the end token."""
-        return np.fromiter(chain(chain.from_iterable(self.parts(text)), [self.end]), kind)
+        return np.append(np.frombuffer(self.packed(text), self.kind), self.kind.type(self.end))
 
 
 @lru_cache(maxsize=1)
@@ -128,7 +135,7 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, tokens: dict[i
         rows: list[tuple] = []
 
         def close_sequence() -> None:
-            ids = np.full(length, encoder(ranks_path).end, token_type(encoder(ranks_path).end))
+            ids = np.full(length, encoder(ranks_path).end, encoder(ranks_path).kind)
             ids[:size] = np.concatenate([t for _, t in held])
             rows.append((size, [d for d, _ in held], ids.tobytes()))
 
@@ -140,7 +147,7 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, tokens: dict[i
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder(ranks_path).encode(text or "", token_type(encoder(ranks_path).end))
+                ids = encoder(ranks_path).encode(text or "")
                 while len(ids):
                     taken, ids = ids[:length - size], ids[length - size:]
                     held.append((doc, taken))
