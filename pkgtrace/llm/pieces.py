@@ -5,6 +5,9 @@ found in its compiled character map is replaced, over and over, and blanks
 become a visible mark.  The normalizer here records the source byte of every
 normalized byte, so each piece can be projected back to a span of the
 original text.
+
+Where no piece reaches across the start of a marked blank, texts are cut there
+and words that occur again are not encoded again.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pkgtrace.llm.columns import with_text_columns
 
 MARK = "▁"
 MARK_BYTES = MARK.encode()
+REMEMBERED = 200_000
 
 
 class CharacterMap:
@@ -115,8 +119,36 @@ class PieceEncoder:
         model.normalizer_spec.add_dummy_prefix = False
         model.normalizer_spec.remove_extra_whitespaces = False
         self.plain = SentencePieceProcessor(model_proto=model.SerializeToString())
+        bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
+        self.separable = bpe and not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
         # Bytes of normalized text that each piece covers.
         self.sizes = np.array([1 if self.plain.is_byte(i) else len(p.piece.encode()) for i, p in enumerate(model.pieces)])
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        """Ids of a normalized text; the words in it not seen before are encoded together."""
+        if not self.separable or MARK + MARK in text:
+            return np.array(self.plain.encode(text), np.int32)
+        first, *words = text.split(MARK)
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
+            encoded = dict(zip(new, self._together(new)))
+            found = [encoded[w] if ids is None else ids for w, ids in zip(words, found)]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known.update((w, ids) for w, ids in encoded.items() if len(w) < 100)
+        return np.frombuffer(np.array(self.plain.encode(first), np.int32).tobytes() + b"".join(found), np.int32)
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with the mark before it; only the last word can be empty."""
+        ids = np.array(self.plain.encode(MARK + MARK.join(words)), np.int32)
+        if (ids == self.plain.unk_id()).any():
+            return [np.array(self.plain.encode(MARK + w), np.int32).tobytes() for w in words]
+        wanted = np.cumsum([len(w.encode()) + len(MARK_BYTES) for w in words])
+        last = (ids.itemsize * (np.searchsorted(np.cumsum(self.sizes[ids]), wanted) + 1)).tolist()
+        joined = ids.tobytes()
+        return [joined[a:b] for a, b in zip([0, *last], last)]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids and, for each, the byte of the source text where it ends."""
@@ -124,9 +156,9 @@ class PieceEncoder:
         whole = normalized.decode()
         if not whole:
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        ids = np.array(self.plain.encode(whole), np.int32)
+        ids = self._ids(whole)
         ends = np.cumsum(self.sizes[ids])
-        if ends[-1] != len(normalized):  # unknown text: only the library can tell what such a piece covers
+        if (ids == self.plain.unk_id()).any():  # unknown text: only the library can tell what such a piece covers
             pieces = self.plain.encode(whole, return_type="proto").pieces
             ids = np.array([p.id for p in pieces], np.int32)
             ends = np.cumsum([len(p.surface.encode()) for p in pieces])
