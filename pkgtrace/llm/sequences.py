@@ -52,9 +52,10 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
 class Encoder:
     """Token ids by a file of byte-pair ranks.
 
-    No token reaches across the start of a blank, so texts are cut at single
+    Where no token reaches across the start of a blank, texts are cut at single
     blanks and each distinct part is encoded once.  In a text with longer runs
-    of blanks the split depends on what follows; it is encoded as a whole.
+    of blanks the split depends on what follows; it is encoded as a whole, and
+    so is a text with a white character before a blank that a token can join.
     """
 
     def __init__(self, ranks_path: str):
@@ -66,11 +67,14 @@ class Encoder:
         self.kind = token_type(self.end)
         self.sizes = np.zeros(self.end, np.int64)  # bytes of text that each token covers
         self.sizes[list(ranks.values())] = list(map(len, ranks))
+        # Only runs of white characters hold a blank after their start; the last byte of the character before it decides.
+        joined = {token[i - 1] for token in ranks for i in range(1, len(token)) if token[i] == 32}
+        self.whole = [c + " " for c in map(chr, range(0x3001)) if c.isspace() and c.encode()[-1] in joined | {32}]
         self.known: dict[str, bytes] = {}
 
     def packed(self, text: str) -> bytes:
         """Ids of a text, as numbers of type ``kind``."""
-        if not text or "  " in text:
+        if not text or any(run in text for run in self.whole):
             return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
         first, *rest = text.split(" ")
         found = list(map(self.known.get, rest))

@@ -142,6 +142,13 @@ def test_training_order_is_a_permutation(size):
     assert size < 100 or places.tolist() != sequences.permute(np.arange(size), size, key=8).tolist()
 
 
+def test_tokens_across_blanks_do_not_reach_other_texts():
+    encoder = sequences.Encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    # Made up for this test: runs of blanks and no-break spaces are single tokens.
+    for text in ["Price \u00a0 \u00a0\nNext", "a \u00a0 b", "one \u00a0 \u00a0 two", "x\n \ny \t z ", "a \u00a0b \u00a0"]:
+        assert encoder.encode(text).tolist() == [*encoder.encoding.encode_ordinary(text), encoder.end], text
+
+
 def test_sequences_hold_every_token_and_can_be_resumed(docs, tmp_path):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
