@@ -1,33 +1,51 @@
 """Keep or drop documents by simple text rules and a corpus comparison.
 
 The rules count repetition and symbols within a text.  The comparison counts
-hashed words and word pairs over the whole corpus and over its trusted part,
-and scores a document by the mean log ratio of the two distributions over its
-words and pairs: text made of things that trusted documents never contain
-scores low, whatever its length.
+words and word pairs over the whole corpus and over its trusted part, and
+scores a document by the mean log ratio of the two shares over its words and
+pairs: text made of things that trusted documents never contain scores low,
+whatever its length and however large the corpus is.
+
+Every word and pair has its own count.  The counts stay distributed: tasks
+send sorted hashes with the documents they occur in to one task per range of
+hashes, which sends back what the range adds to the score of each document.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgtrace.llm.columns import with_text_columns
 
-BUCKETS = 1 << 16
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_SCORE = -0.3
+# Below a text in common use, above one whose words occur nowhere else: log(PRIOR / (PRIOR + 1)) = -0.405.
+MIN_SCORE = -0.38
+# Each word or pair counts as if seen so often more, with the corpus's overall share of trusted text.
+PRIOR = 2
 MAX_TRUSTED = 50_000
 
+RECEIVERS = 64
+RANGES = 1024
+# Hashes have 42 bits: 10 for the range and 32 within it.  The other 22 bits hold a document's place in its block.
+PLACE_BITS = 22
+BLOCK_NGRAMS = 4_000_000
+BLOCK_DOCS = 60_000
+UNIT = 1 << 16  # log ratios are summed as whole numbers, so that their order does not matter
+_SENT = "range int, block long, n_all long, n_trusted long, n_trusted_docs int, parts array<binary>"
+
 
 class _WordHashes(dict):
     """Hash of each word, remembered within bounds."""
@@ -35,19 +53,32 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 1_000_000:
             self.clear()
-        self[word] = value = zlib.crc32(word)
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
 
 _HASHES = _WordHashes()
 
 
-def ngram_buckets(words: list[bytes]) -> np.ndarray:
-    """Buckets of the words and the pairs of adjacent words of a text."""
+def ngram_hashes(words: list[bytes]) -> np.ndarray:
+    """Hashes of the words and the pairs of adjacent words of a text."""
     one = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)) + np.uint64(1)
     mixed = np.concatenate([one, one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]])
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(48)).astype(np.int64)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def packed(numbers: np.ndarray) -> list[bytes]:
+    """Whole numbers as one compressed string for each of their bytes, lowest first."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+
+
+def unpacked(planes: list[bytes], size: int, kind: type) -> np.ndarray:
+    out = np.empty((size, len(planes)), np.uint8)
+    for i, plane in enumerate(planes):
+        out[:, i] = np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8)
+    return out.reshape(-1).view(kind)
 
 
 def text_counts(text: str, words: list[bytes]) -> tuple[int, int, int, int, int]:
@@ -67,69 +98,169 @@ def text_counts(text: str, words: list[bytes]) -> tuple[int, int, int, int, int]
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
 
 
+def _document_key(docs: DataFrame, id_col: str, text_col: str):
+    return F.xxhash64(docs[id_col], docs[text_col])
+
+
+def _block_rows(block: int, keys: list[int], hashes: list[np.ndarray], trusted: np.ndarray) -> Iterator[tuple]:
+    """What a block of documents sends: its totals to each receiver, its documents to one, its hashes by range."""
+    order = np.argsort(~trusted, kind="stable")  # trusted documents come first
+    sizes = np.array([len(hashes[i]) for i in order], np.int64)
+    n_trusted_docs = int(trusted.sum())
+    totals = int(sizes.sum()), int(sizes[:n_trusted_docs].sum())
+    for receiver in range(RECEIVERS):
+        mine = receiver == block % RECEIVERS
+        parts = [*packed(np.array(keys, np.int64)[order]), *packed(sizes)] if mine else []
+        yield receiver - RECEIVERS, block, *totals, len(keys), parts
+    found = np.concatenate([hashes[i] for i in order]) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
+    found |= np.repeat(np.arange(len(order), dtype=np.uint64), sizes)
+    found.sort()
+    places = (found & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint16)
+    found >>= np.uint64(PLACE_BITS)
+    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]]) if len(found) else np.zeros(0, np.int64)
+    # Places are kept as steps from the place before, which are small for common words.
+    steps_on = np.diff(places, prepend=np.uint16(0))
+    steps_on[starts] = places[starts]
+    distinct, starts = found[starts], np.r_[starts, len(found)]
+    cuts = np.searchsorted(distinct, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+    distinct = distinct.astype(np.uint32)
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            steps, times = np.diff(distinct[a:b], prepend=np.uint32(0)), np.diff(starts[a:b + 1]).astype(np.uint32)
+            at = steps_on[starts[a]:starts[b]]
+            yield i, block, b - a, len(at), n_trusted_docs, [*packed(steps), *packed(times), *packed(at)]
+
+
+def _places(parts: list[bytes], size: int, times: np.ndarray) -> np.ndarray:
+    """Places in their block of the documents that hold each hash, ``times`` of them for each."""
+    steps = unpacked(parts, size, np.uint16)
+    starts = np.cumsum(times) - times
+    places = np.cumsum(steps, dtype=np.uint16)
+    return places - np.repeat(places[starts] - steps[starts], times)
+
+
+def _range_sums(rows: list[tuple], share: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each block in the rows of one range: the sum of log ratios that the range adds to each document."""
+    keys, times, trusted = [], [], []
+    for _, _, n_keys, n, n_trusted_docs, parts in rows:
+        keys.append(np.cumsum(unpacked(parts[:4], n_keys, np.uint32), dtype=np.uint32))
+        times.append(unpacked(parts[4:8], n_keys, np.uint32).astype(np.int64))
+        is_trusted = _places(parts[8:], n, times[-1]) < n_trusted_docs
+        trusted.append(np.add.reduceat(is_trusted, np.cumsum(times[-1]) - times[-1], dtype=np.int64))
+    _, index = np.unique(np.concatenate(keys), return_inverse=True)
+    n_all = np.bincount(index, np.concatenate(times))
+    n_trusted = np.bincount(index, np.concatenate(trusted))
+    ratios = np.rint(UNIT * np.log((n_trusted / share + PRIOR) / (n_all + PRIOR)))[index] if share else np.zeros(len(index))
+    end = 0
+    for (_, block, n_keys, n, _, parts), each in zip(rows, times):
+        start, end = end, end + n_keys
+        yield block, np.bincount(_places(parts[8:], n, each), np.repeat(ratios[start:end], each)).astype(np.int64)
+
+
+def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of log ratios per document of each block, over the ranges of one receiver."""
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(column.to_pylist() for column in batch.columns))
+
+    n_all = n_trusted = 0
+    sums: dict[int, np.ndarray] = {}
+    for number, group in groupby(rows(), key=itemgetter(0)):
+        if number < 0:
+            for _, block, block_all, block_trusted, n_docs, parts in group:
+                n_all, n_trusted = n_all + block_all, n_trusted + block_trusted
+                sums[block] = np.zeros(n_docs, np.int64)
+                if parts:
+                    yield _sum_row(block, n_docs, True, parts)
+            continue
+        for block, added in _range_sums(list(group), n_trusted / n_all):
+            sums[block][:len(added)] += added
+    for block, total in sums.items():
+        yield _sum_row(block, len(total), False, packed(total))
+
+
+def _sum_row(block: int, n_docs: int, is_index: bool, parts: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block]), pa.array([n_docs], pa.int32()), pa.array([is_index]), pa.array([parts], pa.list_(pa.binary()))],
+        names=["block", "n_docs", "is_index", "parts"])
+
+
+def _block_scores(table: pa.Table) -> pa.Table:
+    """Key and mean log ratio of each document of a block."""
+    total = 0
+    for n, is_index, parts in zip(*(table.column(c).to_pylist() for c in ("n_docs", "is_index", "parts"))):
+        if is_index:
+            keys, sizes = unpacked(parts[:8], n, np.int64), unpacked(parts[8:], n, np.int64)
+        else:
+            total = total + unpacked(parts, n, np.int64)
+    return pa.table({"document_key": keys, "log_ratio": total / UNIT / np.maximum(sizes, 1)})
+
+
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               max_trusted: int = MAX_TRUSTED) -> np.ndarray:
-    """Log of each bucket's share in trusted documents over its share in all.
+               max_trusted: int = MAX_TRUSTED) -> DataFrame:
+    """``document_key`` and ``log_ratio`` of each document: how much more its words occur in trusted text than in all.
 
     ``trusted_ids`` has ``id_col``; repeated and null ids count once or not at
     all.  The trusted part is learned from at most ``max_trusted`` of them,
     chosen by a hash, so that the ids fit every task; the other part is counted
     over all documents.  Without trusted text all ratios are 0.
     """
-    chosen = (trusted_ids.select(id_col).dropna().distinct()
-              .orderBy(F.xxhash64(id_col), id_col).limit(max_trusted).collect())
-    trusted = docs.sparkSession.sparkContext.broadcast({r[0] for r in chosen})
+    same_type = F.col(id_col).cast(docs.schema[id_col].dataType)
+    chosen = (trusted_ids.select(same_type.alias(id_col)).dropna().select(F.xxhash64(id_col).alias("id")).distinct()
+              .orderBy("id").limit(max_trusted).toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast(np.sort(chosen.column("id").to_numpy()))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, size = 0, 0
+        keys, ids, hashes = [], [], []
+
+        def block() -> Iterator[pa.RecordBatch]:
+            trusted = np.isin(np.array(ids, np.int64), shared.value)
+            rows = _block_rows((TaskContext.get().partitionId() << 24) + made, keys, hashes, trusted)
+            while some := list(islice(rows, 256)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], names=names)
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            found: tuple[list, list] = ([], [])
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[doc in trusted.value].append(ngram_buckets((text or "").encode().split()))
-            for i in (0, 1):
-                if found[i]:
-                    total[i] += np.bincount(np.concatenate(found[i]), minlength=BUCKETS)
-        total[0] += total[1]
-        at = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])],
-                                         names=["bucket", "n_all", "n_trusted"])
-
-    sums = (docs.select(id_col, text_col).mapInArrow(counts, "bucket long, n_all long, n_trusted long")
-            .groupBy("bucket").agg(F.sum("n_all"), F.sum("n_trusted")).toArrow())
-    both = np.ones((2, BUCKETS))
-    at = sums.column(0).to_numpy()
-    for i in (0, 1):
-        both[i, at] += sums.column(i + 1).to_numpy()
-    if not len(at) or both[1].sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    both /= both.sum(axis=1, keepdims=True)
-    return np.log(both[1] / both[0])
-
-
-def apply_rules(docs: DataFrame, ratios: np.ndarray, carry=("doc_id",), text_col: str = "text",
-                min_score: float = MIN_SCORE) -> DataFrame:
-    """``carry`` columns, the rule counts, ``base_failed``, ``log_ratio`` and ``kept``.
+            for key, doc, text in zip(*(column.to_pylist() for column in batch.columns)):
+                keys.append(key)
+                ids.append(doc)
+                hashes.append(ngram_hashes((text or "").encode().split()))
+                size += len(hashes[-1])
+                if size >= BLOCK_NGRAMS or len(keys) == BLOCK_DOCS:
+                    yield from block()
+                    made, size = made + 1, 0
+                    keys, ids, hashes = [], [], []
+        if keys:
+            yield from block()
+
+    names = [field.split()[0] for field in _SENT.split(", ")]
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.binary()))
+    sent = docs.select(_document_key(docs, id_col, text_col), F.xxhash64(id_col), text_col).mapInArrow(send, _SENT)
+    sums = (sent.repartitionById(RECEIVERS, F.pmod("range", F.lit(RECEIVERS)).cast("int")).sortWithinPartitions("range")
+            .mapInArrow(_receive, "block long, n_docs int, is_index boolean, parts array<binary>"))
+    return (sums.groupBy("block").applyInArrow(_block_scores, "document_key long, log_ratio double")
+            .groupBy("document_key").agg(F.max("log_ratio").alias("log_ratio")))
 
+
+def apply_rules(docs: DataFrame, ratios: DataFrame, carry=("doc_id",), text_col: str = "text",
+                min_score: float = MIN_SCORE, id_col: str = "doc_id") -> DataFrame:
+    """``carry`` columns, the rule counts, ``log_ratio``, ``base_failed`` and ``kept``.
+
+    ``ratios`` is what ``log_ratios`` gives for the same documents.
     ``base_failed``: under 50 words, or over half the words in repeated
     three-word windows.  ``kept``: not failed and a mean log ratio of at least
     ``min_score``.  Null and empty texts have no words and fail.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-
     def compute(texts: list[str]) -> dict[str, object]:
-        table, counts, scores = shared.value, [], []
-        for text in texts:
-            words = text.encode().split()
-            counts.append(text_counts(text, words))
-            scores.append(float(table[ngram_buckets(words)].mean()) if words else 0.0)
+        counts = [text_counts(text, text.encode().split()) for text in texts]
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        out: dict[str, object] = {n: [c[i] for c in counts] for i, n in enumerate(names)}
-        out["log_ratio"] = scores
-        return out
+        return {n: [c[i] for c in counts] for i, n in enumerate(names)}
 
-    scored = with_text_columns(
-        docs, compute, "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                       "log_ratio double", carry, text_col)
+    counted = with_text_columns(
+        docs.withColumn("document_key", _document_key(docs, id_col, text_col)), compute,
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long",
+        [*(c for c in carry if c != "log_ratio"), "document_key"], text_col)
+    scored = counted.join(ratios, "document_key", "left").drop("document_key")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_score))

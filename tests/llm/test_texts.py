@@ -113,7 +113,43 @@ def test_rule_counts_equal_a_plain_version(spark, docs):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
             len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)), text
         assert r.base_failed == (len(w) < 50 or len(covered) > len(w) / 2)
-    assert not quality_rules.log_ratios(docs.limit(0), trusted).any()
+    assert not quality_rules.log_ratios(docs.limit(0), trusted).count()
+    untrusted = quality_rules.log_ratios(docs, trusted.limit(0)).collect()
+    assert len(untrusted) == len(TEXTS) + 1 and not any(r.log_ratio for r in untrusted)
+
+
+def made_up_corpus(size, words):
+    """Texts made up for these tests: every fourth is junk and has words of its own."""
+    rng = np.random.default_rng(5)
+    def text(i):
+        kind = "junk" if i % 4 == 0 else "word"
+        return " ".join(f"{kind}{x}" for x in rng.integers(0, words, 200))
+    return [(i, text(i)) for i in range(size)]
+
+
+def test_ratios_equal_plain_counts(spark):
+    rows = made_up_corpus(60, 500)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    trusted = {i for i, _ in rows if i % 4 > 1}
+    ratios = quality_rules.log_ratios(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id int"))
+    got = {r.doc_id: r.log_ratio for r in quality_rules.apply_rules(docs, ratios).collect()}
+    grams = {i: [*t.split(), *zip(t.split(), t.split()[1:])] for i, t in rows}
+    n_all = Counter(g for i in grams for g in grams[i])
+    n_trusted = Counter(g for i in trusted for g in grams[i])
+    share = n_trusted.total() / n_all.total()
+    for i, found in grams.items():
+        expected = np.mean([np.log((n_trusted[g] / share + 2) / (n_all[g] + 2)) for g in found])
+        assert got[i] == pytest.approx(expected, abs=1e-4)
+
+
+def test_junk_is_rejected_however_large_the_corpus(spark):
+    rows = made_up_corpus(6000, 300_000)
+    for size in (300, 6000):
+        docs = spark.createDataFrame(rows[:size], "doc_id long, text string").repartition(4)
+        ratios = quality_rules.log_ratios(docs, docs.filter("doc_id % 4 > 1"))
+        kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(docs, ratios).filter("doc_id < 300").collect()}
+        assert len(kept) == 300 and not any(kept[i] for i in range(0, 300, 4)), size
+        assert all(kept[i] for i in kept if i % 4 > 1), size
 
 
 def test_quality_scores_tell_prose_from_junk(spark):
