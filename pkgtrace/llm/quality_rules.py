@@ -35,7 +35,6 @@ MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.38
 # Each word or pair counts as if seen so often more, with the corpus's overall share of trusted text.
 PRIOR = 2
-MAX_TRUSTED = 50_000
 
 RECEIVERS = 64
 RANGES = 1024
@@ -196,18 +195,16 @@ def _block_scores(table: pa.Table) -> pa.Table:
     return pa.table({"document_key": keys, "log_ratio": total / UNIT / np.maximum(sizes, 1)})
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``document_key`` and ``log_ratio`` of each document: how much more its words occur in trusted text than in all.
 
     ``trusted_ids`` has ``id_col``; repeated and null ids count once or not at
-    all.  The trusted part is learned from at most ``max_trusted`` of them,
-    chosen by a hash, so that the ids fit every task; the other part is counted
-    over all documents.  Without trusted text all ratios are 0.
+    all.  Every task gets them as hashes, 8 bytes for each.  Without trusted
+    text all ratios are 0.
     """
     same_type = F.col(id_col).cast(docs.schema[id_col].dataType)
     chosen = (trusted_ids.select(same_type.alias(id_col)).dropna().select(F.xxhash64(id_col).alias("id")).distinct()
-              .orderBy("id").limit(max_trusted).toArrow())
+              .toArrow())
     shared = docs.sparkSession.sparkContext.broadcast(np.sort(chosen.column("id").to_numpy()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,6 +142,12 @@ def test_ratios_equal_plain_counts(spark):
         assert got[i] == pytest.approx(expected, abs=1e-4)
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(50_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    ratios = quality_rules.log_ratios(docs, docs)  # all are trusted, so no word is more common in one part
+    assert quality_rules.apply_rules(docs, ratios).filter("log_ratio = 0").count() == 50_500
+
+
 def test_junk_is_rejected_however_large_the_corpus(spark):
     rows = made_up_corpus(6000, 300_000)
     for size in (300, 6000):
