@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pkgtrace.llm import (decontamination, pieces, quality_model, quality_rules, repeated_text, sequences, sharding,
-                          simhash, token_counts, warc)
+from pkgtrace.llm import (common_lines, decontamination, periodic_runs, pieces, quality_model, quality_rules, repeated_text,
+                          sequences, sharding, simhash, token_counts, warc, whitening)
 from pkgtrace.session import shared_dir
 
 CONTEXT_TOKENS = 512
 SHARDS = 24
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +112,48 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(_table(spark, folder, "pages"), shared_dir(spark, "web-archives"))
     return warc.read_archives(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def frequent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that stand in at least ten of them, as counts and a digest."""
+    documents = _table(spark, folder, "documents")
+    left = common_lines.drop_common_lines(documents, common_lines.index_common_lines(documents))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Runs of each document: their number, the one with most periods, and digests of all and of the text without them."""
+    found = periodic_runs.collapse_runs(documents)
+
+    def more_periods(a, b):
+        """Exact order by length over period; ties by start, then period."""
+        first, second = a["length"] * b["period"], b["length"] * a["period"]
+        earlier = F.struct(a["start"], a["period"]) < F.struct(b["start"], b["period"])
+        return F.when((first > second) | ((first == second) & earlier), -1).otherwise(1)
+
+    best = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    listed = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def whitened_components(embeddings: DataFrame, components: int = 16) -> DataFrame:
+    """One row for each vector of whole numbers and component of its whitened form.
+
+    ``deviation`` is the squared distance to the mean of the distinct vectors,
+    times the square of their number ``n``, and so a whole number too.
+    """
+    model = whitening.fit(embeddings, components)
+    if model is None:
+        return embeddings.sparkSession.createDataFrame([], WHITENED)
+    error = whitening.identity_error(embeddings, model)
+    off_mean = F.zip_with("embedding", F.lit(model.totals), lambda x, total: model.n * x - total)
+    deviation = F.aggregate(off_mean, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    explained = F.lit((model.eigenvalues / model.variance).tolist())
+    return (whitening.whiten(embeddings.withColumn("deviation", deviation), model, carry=("vec_id", "deviation"))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
