@@ -7,11 +7,18 @@ page is never written; ``export_pages`` keeps that rule.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pkgtrace.operators.ordinal import group_ordinal
-from pkgtrace.sources.writers import csv_ready
+from pkgtrace.sources.folders import list_files, open_filesystem, read_files
+from pkgtrace.sources.writers import csv_ready, write_dataset
 
 ORDER_COLUMNS = ("row_number", "created_ts")
 
@@ -68,43 +75,52 @@ def export_repeats(export: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-# Exported page files: ``package-analysis-<digits>.csv``.
-PAGE_FILE = r"(^|/)package-analysis-\d+\.csv$"
+# Exported page files: digits stand between the last dash and the suffix.
+PAGE_FILE = r"^package-analysis-(.*-)?[0-9]+\.csv$"
+
+
+def _page_rows(path: str) -> Iterator[list[str]]:
+    """The header and the rows of one CSV page; quoted cells may hold line breaks of any length."""
+    files, inner = open_filesystem(path)
+    csv.field_size_limit(sys.maxsize)
+    with files.open_input_stream(inner, compression=None) as stream:
+        rows = csv.reader(io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", newline=""), strict=True)
+        try:
+            yield from filter(None, rows)
+        except (csv.Error, UnicodeDecodeError) as error:
+            raise ValueError(f"{path}, line {rows.line_num}: {error}") from error
 
 
-def read_export_page_files(spark, folder: str) -> DataFrame:
-    """All exported CSV pages in ``folder``, united by column name, without
-    dedup; a column missing from some pages is null there.
+def read_export_page_files(spark, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """All exported CSV pages in ``folder`` as one table of text columns and ``page_file``, repeated rows kept.
 
-    Pages written by different export versions may order or name columns
-    differently, so each distinct header is read on its own and the reads are
-    united by name.  Headers come from the first line of each file, found
-    with a distributed pass over the files' first blocks; only the distinct
-    headers and the file names (metadata) reach the driver.
+    Pages may order their columns differently or lack some.  The task that
+    reads a page places its cells by that page's own header, so any number of
+    different headers costs one read.  A column missing from a page is null
+    there, and so are empty cells; all other text stays as it is.  ``columns``
+    names the wanted ones; without it the headers are read first, and all
+    names found are returned in order.  A row longer than its header is an
+    error.
     """
-    lines = (spark.read.option("pathGlobFilter", "package-analysis-*.csv").text(folder)
-             .select("value", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
-                     F.col("_metadata.file_block_start").alias("block")))
-    lines = lines.filter(F.col("file").rlike(PAGE_FILE) & (F.col("block") == 0))
-    headers = (lines.withColumn("_pos", F.monotonically_increasing_id())
-               .groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
-               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")))
-    parts = []
-    for row in headers.collect():
-        parts.append(spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                     .option("inferSchema", False).csv(row["files"])
-                     .withColumn("page_file", F.col("_metadata.file_name")))
-    if not parts:
-        return spark.createDataFrame([], "page_file string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
-def compact_export_pages(spark, folder: str, out_dir: str) -> DataFrame:
-    """Write all exported pages of ``folder`` as one table, CSV and Parquet."""
-    table = read_export_page_files(spark, folder)
-    table.write.mode("overwrite").parquet(f"{out_dir}/parquet")
-    table.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv")
-    return spark.read.parquet(f"{out_dir}/parquet")
+    pages = list_files(spark, folder, recursive=False).filter(F.col("relative_path").rlike(PAGE_FILE))
+    if columns is None:
+        names = read_files(pages, lambda path: [(name,) for name in next(_page_rows(path), [])], "name string", "path")
+        columns = sorted(r["name"] for r in names.distinct().collect())
+
+    def read(path: str, name: str) -> Iterator[tuple]:
+        rows = _page_rows(path)
+        header = next(rows, [])
+        place = [header.index(c) if c in header else None for c in columns]
+        for number, row in enumerate(rows, 1):
+            if len(row) > len(header):
+                raise ValueError(f"{path}: row {number} has {len(row)} cells under {len(header)} columns")
+            yield *(row[i] or None if i is not None and i < len(row) else None for i in place), name
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "page_file")])
+    return read_files(pages, read, schema, "path", "relative_path")
+
+
+def compact_export_pages(spark, folder: str, out_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """All exported pages of ``folder`` stored as one table under ``out_dir``, as Parquet and as CSV; returns the stored rows."""
+    table = read_export_page_files(spark, folder, columns)
+    return spark.read.schema(table.schema).parquet(write_dataset(table, out_dir)["parquet"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pkgtrace.operators.ordinal import group_ordinal
+from pkgtrace.sources.reports import EVENT_LISTS, PACKAGE
 
 MANIFEST_COLUMNS = ("ecosystem", "name", "version", "source", "local_archive", "timed_out")
 MANIFEST_OPTIONAL = ("timestamp_utc", "returncode")
@@ -94,13 +95,27 @@ def read_advisories(spark: SparkSession, root: str, skip_bad: bool = True) -> Da
                      .alias("references"))
 
 
-def read_report_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Exported reports: every Parquet file under ``root``, recursively.
-    Empty (zero-byte) files, which the export leaves behind for empty pages,
-    are skipped; a damaged file is an error."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.parquet").load(root))
-    paths = [r["path"] for r in files.filter("length > 0").select("path").collect()]
-    if not paths:
-        raise ValueError(f"no report file with content under {root}")
-    return spark.read.parquet(*paths)
+PHASES = ("import", "install")
+_EVENTS = T.StructType([T.StructField(f, T.ArrayType(T.StringType())) for f in EVENT_LISTS])
+EXPORTED_REPORT = T.StructType([
+    T.StructField("RowNumber", T.LongType()),
+    T.StructField("Package", PACKAGE),
+    T.StructField("Analysis", T.StructType([T.StructField(phase, _EVENTS) for phase in PHASES])),
+])
+
+
+def read_exported_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Exported reports as flat rows, from every Parquet file under ``root``, at any depth.
+
+    Files may differ in their columns, phases and fields and in the order of
+    these.  Parts are taken by name at every level, so one scan reads them all
+    and leaves out what is not wanted.  Missing package texts are '' and
+    missing event lists null.  Files without rows and empty files add nothing;
+    a damaged one is an error that names it.
+    """
+    reports = (spark.read.schema(EXPORTED_REPORT).option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+               .option("ignoreCorruptFiles", False).parquet(root))
+    return reports.select(
+        F.col("RowNumber").alias("row_number"),
+        *[F.coalesce(f"Package.{part}", F.lit("")).alias(part) for part in PACKAGE.names],
+        *[F.col(f"Analysis.{phase}.{events}").alias(f"{phase}_{events}") for phase in PHASES for events in EVENT_LISTS])

@@ -8,14 +8,14 @@ file goes to a quarantine table with the first reason that applies.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from pkgtrace.session import cut_lineage
+from pkgtrace.session import cut_lineage, shared_dir
+from pkgtrace.sources.folders import list_files, open_filesystem, read_files
 
 EVENT_LISTS = ("Files", "Sockets", "Commands", "DNS")
 PHASE = T.StructType([
@@ -30,6 +30,7 @@ REPORT_FILE_SCHEMA = T.StructType([
     T.StructField("Analysis", T.MapType(T.StringType(), PHASE)),
 ])
 
+NAMED_IN_ERROR = 100
 GOOD_COLUMNS = ("report_id", "round", "priority", "file_name", "mtime", "package", "analysis")
 
 
@@ -91,37 +92,31 @@ def read_report_files(spark: SparkSession, root: str, strict: bool = False, recu
     ``outcome``, ``package``, ``analysis`` and the text of files that did not parse.
 
     ``outcome`` is ``empty``, ``bad_json``, ``package_not_object`` or ``read``.
-    With ``strict``, files that are neither read nor empty are an error that
-    names them (the first hundred).
+    With ``strict``, files that are neither read nor empty are an error.  It
+    names the first of them and the folder where all their names are stored.
     """
-    parsed_type = T.StructType([T.StructField("outcome", T.StringType()), *REPORT_FILE_SCHEMA.fields])
-    parsed_type = T.StructType([T.StructField(f.name.lower(), f.dataType) for f in parsed_type])
-
-    @F.arrow_udf(parsed_type)
-    def parsed(contents: pa.Array) -> pa.Array:
-        return pa.array([parse_report(c.as_py()) for c in contents], to_arrow_type(parsed_type))
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(root)
-    def one_form(name):  # file:/x and file:///x are the same
-        return F.regexp_replace(name, "^([^:/]+):/+", "$1:/")
-
-    uri = one_form(F.col("_metadata.file_path")).alias("uri")
-    read = files.select(uri, F.unix_seconds("modificationTime").alias("mtime"), "content", parsed("content").alias("p"))
-    # Spark lists empty files but does not read them.
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "uri string").select(
-        one_form(F.col("uri")).alias("uri"))
-    empty = listed.join(files.select(uri), "uri", "left_anti").withColumn("content", F.lit(b""))
-    empty = empty.withColumn("p", parsed("content"))
-    # A plus sign in a file URI is a plus sign.
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    rows = read.unionByName(empty, allowMissingColumns=True).withColumn("path", path).select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "mtime", "p.*",
-                       F.when(F.col("p.outcome").isin("empty", "bad_json"),
-                              F.make_valid_utf8(F.col("content").cast("string"))).alias("raw_text"))
+    fields = T.StructType([T.StructField("path", T.StringType()), T.StructField("file_name", T.StringType()),
+                           T.StructField("mtime", T.LongType()), T.StructField("outcome", T.StringType()),
+                           T.StructField("package", PACKAGE), T.StructField("analysis", REPORT_FILE_SCHEMA["Analysis"].dataType),
+                           T.StructField("raw_text", T.StringType())])
+
+    def read(path: str, mtime: int) -> Iterator[tuple]:
+        files, inner = open_filesystem(path)
+        with files.open_input_stream(inner, compression=None) as stream:
+            content = stream.read()
+        report = parse_report(content)
+        text = content.decode("utf-8", "replace") if report["outcome"] in ("empty", "bad_json") else None
+        yield path, path.rpartition("/")[2], mtime, *(report.get(f) for f in ("outcome", "package", "analysis")), text
+
+    rows = read_files(list_files(spark, root, recursive), read, fields, "path", "mtime")
     if strict:
         rows = cut_lineage(rows)
-        bad = rows.filter(~F.col("outcome").isin("read", "empty")).select("path", "outcome").orderBy("path").take(100)
-        if bad:
-            raise ValueError("bad report files: " + ", ".join(f"{r.path} ({r.outcome})" for r in bad))
+        bad = rows.filter(~F.col("outcome").isin("read", "empty")).select("path", "outcome")
+        first = bad.orderBy("path").take(NAMED_IN_ERROR)
+        if first:
+            names = shared_dir(spark, "bad-report-files")
+            bad.write.option("header", True).csv(names)
+            raise ValueError(f"bad report files, all listed in {names}: " + ", ".join(f"{r.path} ({r.outcome})" for r in first))
     return rows
 
 
