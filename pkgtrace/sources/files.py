@@ -9,11 +9,17 @@ position within a file is stable.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pkgtrace.operators.ordinal import group_ordinal
+from pkgtrace.sources.folders import list_files, map_files, open_filesystem
 from pkgtrace.sources.reports import EVENT_LISTS, PACKAGE
 
 MANIFEST_COLUMNS = ("ecosystem", "name", "version", "source", "local_archive", "timed_out")
@@ -96,6 +102,7 @@ def read_advisories(spark: SparkSession, root: str, skip_bad: bool = True) -> Da
 
 
 PHASES = ("import", "install")
+EXPORTED_ROWS_AT_ONCE = 256
 _EVENTS = T.StructType([T.StructField(f, T.ArrayType(T.StringType())) for f in EVENT_LISTS])
 EXPORTED_REPORT = T.StructType([
     T.StructField("RowNumber", T.LongType()),
@@ -104,18 +111,42 @@ EXPORTED_REPORT = T.StructType([
 ])
 
 
+def conform(values: pa.Array | None, kind: pa.DataType, length: int) -> pa.Array:
+    """``values`` as ``kind``, with the fields of structs taken by name; null where they are missing or have no type."""
+    if values is None or pa.types.is_null(values.type):
+        return pa.nulls(length, kind)
+    if not pa.types.is_struct(kind):
+        return values.cast(kind)
+    present = {f.name for f in values.type} if pa.types.is_struct(values.type) else set()
+    parts = [conform(values.field(f.name) if f.name in present else None, f.type, length) for f in kind]
+    return pa.StructArray.from_arrays(parts, fields=list(kind), mask=values.is_null())
+
+
 def read_exported_reports(spark: SparkSession, root: str) -> DataFrame:
     """Exported reports as flat rows, from every Parquet file under ``root``, at any depth.
 
-    Files may differ in their columns, phases and fields and in the order of
-    these.  Parts are taken by name at every level, so one scan reads them all
-    and leaves out what is not wanted.  Missing package texts are '' and
-    missing event lists null.  Files without rows and empty files add nothing;
-    a damaged one is an error that names it.
+    Files may differ in their columns, phases and fields, in the order of
+    these, and in their types where all values are empty.  Each task takes what
+    is wanted by the schema in the file's own footer.  Missing package texts
+    are '' and missing event lists null.  Files without rows and empty files
+    add nothing; a damaged one is an error that names it.
     """
-    reports = (spark.read.schema(EXPORTED_REPORT).option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-               .option("ignoreCorruptFiles", False).parquet(root))
-    return reports.select(
+    wanted = to_arrow_schema(EXPORTED_REPORT)
+
+    def read(path: str) -> Iterator[pa.RecordBatch]:
+        files, inner = open_filesystem(path)
+        try:
+            with files.open_input_file(inner) as stream, pq.ParquetFile(stream) as reports:
+                columns = [c for c in reports.schema_arrow.names if c in wanted.names]
+                for batch in reports.iter_batches(EXPORTED_ROWS_AT_ONCE, columns=columns):
+                    found = dict(zip(batch.schema.names, batch.columns))
+                    yield pa.RecordBatch.from_arrays(
+                        [conform(found.get(f.name), f.type, len(batch)) for f in wanted], schema=wanted)
+        except (pa.ArrowException, OSError) as error:
+            raise ValueError(f"{path} is damaged: {error}") from error
+
+    files = list_files(spark, root).filter((F.col("length") > 0) & F.col("path").endswith(".parquet"))
+    return map_files(files, read, EXPORTED_REPORT, "path").select(
         F.col("RowNumber").alias("row_number"),
         *[F.coalesce(f"Package.{part}", F.lit("")).alias(part) for part in PACKAGE.names],
         *[F.col(f"Analysis.{phase}.{events}").alias(f"{phase}_{events}") for phase in PHASES for events in EVENT_LISTS])

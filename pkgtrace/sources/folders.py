@@ -134,20 +134,23 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
                 recursive).drop("root")
 
 
-def read_files(files: DataFrame, read: Callable[..., Iterable[tuple]], schema: str | T.StructType, *columns: str) -> DataFrame:
-    """The rows that ``read`` returns for each row of ``files``, given ``columns``.
+def map_files(files: DataFrame, read: Callable[..., Iterable[pa.RecordBatch]], schema: T.StructType, *columns: str) -> DataFrame:
+    """The batches that ``read`` returns for each row of ``files``, given ``columns``.
 
     Files are dealt out in random order, so that large ones that lie side by
     side go to different tasks.
     """
-    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow = to_arrow_schema(fields)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 yield from read(*row)
 
     tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
-    return (files.select(*columns).repartition(tasks, F.xxhash64(columns[0]))
-            .mapInArrow(lambda b: in_batches(rows(b), arrow, READ_ROWS_PER_BATCH), fields))
+    return files.select(*columns).repartition(tasks, F.xxhash64(columns[0])).mapInArrow(batches, schema)
+
+
+def read_files(files: DataFrame, read: Callable[..., Iterable[tuple]], schema: str | T.StructType, *columns: str) -> DataFrame:
+    """Like ``map_files``, for a ``read`` that returns rows."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(fields)
+    return map_files(files, lambda *row: in_batches(read(*row), arrow, READ_ROWS_PER_BATCH), fields, *columns)

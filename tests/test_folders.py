@@ -126,13 +126,14 @@ def test_exported_reports_of_differing_schemas(spark, tmp_path):
     unversioned, package = {"Ecosystem": "npm", "Name": "a", "Version": None}, {"Ecosystem": "npm", "Name": "a", "Version": "4"}
     write("1.parquet", [{"RowNumber": 1, "Package": unversioned, "Analysis": {"import": {"Files": ["f"], "DNS": []}}},
                         {"RowNumber": 4, "Package": package, "Analysis": {"import": None}}])
+    write("untyped.parquet", [{"RowNumber": 5, "Package": unversioned, "Analysis": None}])
     write("deep/er/2.parquet", [{"Analysis": {"install": {"Status": "ok", "Commands": ["c", None]}, "other": 1}, "Package": package,
                                  "More": 1, "RowNumber": 2}, {"Analysis": None, "Package": None, "More": 2, "RowNumber": 3}])
     put(tmp_path, "deep/nothing.parquet", b"")
     put(tmp_path, "notes.txt", "no report")
     reports = read_exported_reports(spark, str(tmp_path))
     got = {r.row_number: {k: v for k, v in r.asDict().items() if v is not None and k != "row_number"} for r in reports.collect()}
-    assert got == {1: {**unversioned, "Version": "", "import_Files": ["f"], "import_DNS": []}, 4: package,
+    assert got == {1: {**unversioned, "Version": "", "import_Files": ["f"], "import_DNS": []}, 4: package, 5: {**unversioned, "Version": ""},
                    2: {**package, "install_Commands": ["c", None]}, 3: {"Ecosystem": "", "Name": "", "Version": ""}}
     put(tmp_path, "deep/damaged.parquet", b"PAR1 cut off")
     with pytest.raises(Exception, match="damaged.parquet"):
