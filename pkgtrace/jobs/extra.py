@@ -16,7 +16,7 @@ from pkgtrace.sources import export as export_source
 from pkgtrace.sources.reports import ingest_round_reports as _ingest
 from pkgtrace.sources.reports import write_ingested
 from pkgtrace.sources.writers import append_run_attempts as _append
-from pkgtrace.sources.writers import publish
+from pkgtrace.sources.writers import publish, read_run_attempts
 from pkgtrace.streaming import admission as stream_admission
 from pkgtrace.streaming.incremental import refresh_dataset_incremental as _refresh
 from pkgtrace.streaming.tables import table_stream
@@ -32,11 +32,6 @@ def ingest_round_reports(spark, root) -> DataFrame:
     return spark.read.schema(good.schema).parquet(f"{folder}/reports").select(*good.columns)
 
 
-def report_quarantine(spark, root) -> DataFrame:
-    _, quarantine = _ingest(_t(spark, root).run_reports)
-    return quarantine
-
-
 def export_pages(spark, root) -> DataFrame:
     """The export written page by page; returns which row went to which page."""
     pages = export_source.write_export_pages(_t(spark, root).export_reports, shared_dir(spark, "export-pages"))
@@ -54,7 +49,7 @@ def append_run_attempts(spark, root) -> DataFrame:
     batch = _t(spark, root).run_attempts
     _append(target, batch)
     _append(target, batch)
-    return spark.read.parquet(target).select(*batch.columns).orderBy("attempt_seq")
+    return read_run_attempts(spark, target).select(*batch.columns).orderBy("attempt_seq")
 
 
 # --- cross-checks -----------------------------------------------------------

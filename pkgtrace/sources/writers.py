@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pkgtrace.session import shared_dir
+from pkgtrace.sources.versions import Versions
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -85,25 +86,28 @@ def append_run_attempts(manifest_path: str, attempts: DataFrame, spark=None) ->
     """Append attempts to a manifest table, skipping ``attempt_seq`` values it
     already holds, so re-running a batch never duplicates rows.
 
-    Blank archive or return code stays ''.  The table is Parquet; the new
-    rows are found with an anti-join on ``attempt_seq`` against the existing
-    table (an empty or missing table holds nothing).
+    Several writers may append at the same time.  Each adds its rows as a new
+    version of the table; one that finds the version taken leaves out what the
+    other added and tries again.  Blank archive or return code stays ''.
     """
     spark = spark or attempts.sparkSession
-    batch = attempts.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) if c != "attempt_seq"
-                              else F.col(c) for c in attempts.columns]).dropDuplicates(["attempt_seq"])
-    try:
-        existing = spark.read.parquet(manifest_path).select("attempt_seq")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        existing = None
-    new = batch if existing is None else batch.join(existing, "attempt_seq", "left_anti")
-    new.write.mode("append").parquet(manifest_path)
-
-
-def ordered_manifest(spark, manifest_path: str) -> DataFrame:
-    """The manifest table in ``attempt_seq`` order."""
-    return spark.read.parquet(manifest_path).orderBy("attempt_seq")
-
-
+    table = Versions(manifest_path)
+    new = attempts.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) if c != "attempt_seq"
+                            else F.col(c) for c in attempts.columns]).dropDuplicates(["attempt_seq"])
+    compared: list[str] = []
+    while True:
+        number, state = table.latest()
+        folders = state.get("folders", [])
+        if others := [f for f in folders if f not in compared]:
+            new = new.join(spark.read.parquet(*others).select("attempt_seq"), "attempt_seq", "left_anti").select(*attempts.columns)
+        folder = table.new_folder()
+        new.write.parquet(folder)
+        new = spark.read.schema(new.schema).parquet(folder)
+        if new.isEmpty() and folders or table.put(number + 1, {"folders": [*folders, folder]}):
+            return
+        compared = folders
+
+
+def read_run_attempts(spark, manifest_path: str) -> DataFrame:
+    """The manifest table that ``append_run_attempts`` keeps."""
+    return spark.read.parquet(*Versions(manifest_path).latest()[1]["folders"])

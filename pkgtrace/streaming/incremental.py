@@ -1,20 +1,21 @@
 """Keeping the labelled dataset current as result files and attempts arrive.
 
-One streaming query reads reports and attempts together (as one stream of
-tagged rows) and, for each micro-batch:
-
-1. stores the batch's rows under ``store/<kind>/epoch=<id>`` (replaying a
-   batch overwrites the same folder, so nothing is stored twice);
-2. finds the keys the batch touched and recomputes, from the store, the
-   malicious dataset row of each touched key, reading only the key buckets
-   the batch touched;
-3. writes those rows to the dataset changelog under ``epoch=<id>``.
-
-The streaming checkpoint records which files were processed, so after a stop
-the query resumes where it left off.  The current dataset is the latest row
-per malicious key, plus the export rows whose key is not malicious: a benign
-row dropped because its key turned malicious stays dropped, since admission
-only ever grows.  After the last batch the table equals the batch build.
+The dataset is a stored table in buckets of keys; reports and attempts seen so
+far lie beside it in the same buckets.  One streaming query reads new reports
+and attempts together and, for each micro-batch:
+
+1. adds the batch's rows to the buckets of their keys;
+2. recomputes the malicious row of each key in the batch, from the reports and
+   attempts in its bucket;
+3. rewrites the dataset's buckets that hold these keys, leaving out benign rows
+   whose key is malicious now;
+4. names the new folders, and the batch, in the table's next version.
+
+Readers see a batch's changes all at once.  A batch that comes again after a
+stop is known by its number and left alone.  A batch with a single key reads
+and rewrites one bucket, whatever the size of the table.  Admission only ever
+grows, so a benign row once dropped stays dropped, and after the last batch the
+table equals the batch build.
 """
 
 from __future__ import annotations
@@ -24,22 +25,14 @@ from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
 from pkgtrace.plans.dataset import DATASET_COLUMNS, benign_rows, malicious_rows
-from pkgtrace.streaming.tables import read_changelog, run_to_end
+from pkgtrace.session import cut_lineage
+from pkgtrace.sources.versions import Versions
+from pkgtrace.streaming.tables import run_to_end
 
 KEY_BUCKETS = 256
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(KEY_BUCKETS)).cast("int")
-
-
-def _report_keys(reports: DataFrame) -> DataFrame:
-    keyed = with_key(reports, F.col("package.Ecosystem"), F.col("package.Name"), F.col("package.Version"))
-    return keyed.withColumn("key_bucket", _bucket())
-
-
-def _attempt_keys(attempts: DataFrame) -> DataFrame:
-    return with_key(attempts, "ecosystem", "name", "version").withColumn("key_bucket", _bucket())
+# A bucket's reports or attempts in more folders than this are put together.
+FOLDERS_PER_BUCKET = 40
+BUCKET = "key_bucket"
 
 
 def tagged_stream(reports: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -62,54 +55,68 @@ def att_struct_type(attempts: DataFrame):
 
 
 class DatasetRefresher:
-    """``foreachBatch`` handler maintaining the dataset under ``out_dir``."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, export: DataFrame, metrics: DataFrame):
-        self.spark = spark
-        self.out_dir = out_dir
-        self.export = export
-        self.metrics = metrics
-
-    def _store(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/store/{kind}")
+    """``foreachBatch`` handler that keeps the dataset under ``out_dir``.
+
+    ``buckets`` counts for a new table; an existing one keeps its number.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, export: DataFrame, metrics: DataFrame, buckets: int = KEY_BUCKETS):
+        self.spark, self.metrics = spark, metrics
+        self.table = Versions(out_dir)
+        benign = benign_rows(export).select(*DATASET_COLUMNS, *KEY_COLUMNS)
+        self.schema = benign.schema
+        number, state = self.table.latest()
+        self.buckets = state.get("buckets", buckets)
+        if not number:
+            self.table.put(1, {"batch": -1, "buckets": buckets, "reports": {}, "attempts": {}, "dataset": self._write(benign)})
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Store keyed rows by bucket; returns the folder of each bucket."""
+        folder = self.table.new_folder()
+        bucket = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(self.buckets)).cast("int")
+        # Rebalancing splits a bucket that holds a hot key over several tasks.
+        rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        stored = self.spark.read.schema(f"{BUCKET} int").parquet(folder)
+        return {str(r[BUCKET]): [f"{folder}/{BUCKET}={r[BUCKET]}"] for r in stored.select(BUCKET).distinct().collect()}
+
+    def _read(self, folders: dict[str, list[str]], schema, buckets=None) -> DataFrame:
+        paths = [path for bucket, found in folders.items() if buckets is None or bucket in buckets for path in found]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        reports = batch.filter(F.col("kind") == "report").select("report.*")
-        attempts = batch.filter(F.col("kind") == "attempt").select("attempt.*")
-        rep_keyed = _report_keys(reports)
-        att_keyed = _attempt_keys(attempts)
-        rep_keyed.write.mode("overwrite").parquet(f"{self.out_dir}/store/reports/epoch={epoch_id}")
-        att_keyed.write.mode("overwrite").parquet(f"{self.out_dir}/store/attempts/epoch={epoch_id}")
-
-        touched = (rep_keyed.select(*KEY_COLUMNS, "key_bucket").unionByName(att_keyed.select(*KEY_COLUMNS, "key_bucket"))
-                   .filter(F.col("k_ecosystem").isNotNull()).distinct())
-        # The set of touched buckets is at most KEY_BUCKETS values.
-        buckets = [r["key_bucket"] for r in touched.select("key_bucket").distinct().collect()]
-        if not buckets:
+        number, state = self.table.latest()
+        if state["batch"] >= epoch_id:
             return
-        store_reports = self._store("reports").filter(F.col("key_bucket").isin(buckets))
-        store_attempts = self._store("attempts").filter(F.col("key_bucket").isin(buckets))
-        keys = touched.select(*KEY_COLUMNS)
-        store_reports = store_reports.join(keys, list(KEY_COLUMNS), "left_semi").drop(*KEY_COLUMNS, "key_bucket", "epoch")
-        store_attempts = store_attempts.join(keys, list(KEY_COLUMNS), "left_semi").drop(*KEY_COLUMNS, "key_bucket",
-                                                                                         "epoch")
-        rows = malicious_rows(store_reports, store_attempts, self.metrics)
-        rows.write.mode("overwrite").parquet(f"{self.out_dir}/malicious/epoch={epoch_id}")
+        reports = batch.filter(F.col("kind") == "report").select("report.*")
+        keyed = {"reports": with_key(reports, F.col("package.Ecosystem"), F.col("package.Name"), F.col("package.Version")),
+                 "attempts": with_key(batch.filter(F.col("kind") == "attempt").select("attempt.*"), "ecosystem", "name", "version")}
+        changed: set[str] = set()
+        keys = None
+        for kind, rows in keyed.items():
+            added = self._write(rows.filter(F.col(KEY_COLUMNS[0]).isNotNull()))
+            changed |= added.keys()
+            found = self._read(added, rows.schema).select(*KEY_COLUMNS)
+            keys = found if keys is None else keys.unionByName(found).distinct()
+            for bucket, folders in added.items():
+                state[kind].setdefault(bucket, []).extend(folders)
+            full = {bucket for bucket in added if len(state[kind][bucket]) > FOLDERS_PER_BUCKET}
+            if full:
+                state[kind] |= self._write(self._read(state[kind], rows.schema, full))
+        if changed:
+            known = {kind: self._read(state[kind], rows.schema, changed).join(keys, list(KEY_COLUMNS), "left_semi").drop(*KEY_COLUMNS)
+                     for kind, rows in keyed.items()}
+            malicious = cut_lineage(malicious_rows(known["reports"], known["attempts"], self.metrics))
+            before = self._read(state["dataset"], self.schema, changed)
+            kept = before.filter("Label = 0").join(malicious.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti").unionByName(
+                before.filter("Label = 1").join(keys, list(KEY_COLUMNS), "left_anti"))
+            state["dataset"] |= {bucket: [] for bucket in changed} | self._write(
+                kept.unionByName(malicious).select(*self.schema.names))
+        if not self.table.put(number + 1, state | {"batch": epoch_id}):
+            raise RuntimeError(f"another job writes {self.table.folder}")
 
     def dataset(self) -> DataFrame:
-        """The current dataset: latest malicious row per key plus the export
-        rows of other keys."""
-        try:
-            mal = read_changelog(self.spark, f"{self.out_dir}/malicious", KEY_COLUMNS)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            mal = None
-        ben = benign_rows(self.export)
-        if mal is None:
-            return ben.select(*DATASET_COLUMNS)
-        ben = ben.join(mal.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti")
-        return ben.select(*DATASET_COLUMNS).unionByName(mal.select(*DATASET_COLUMNS))
+        """The dataset as of the last finished batch."""
+        return self._read(self.table.latest()[1]["dataset"], self.schema).select(*DATASET_COLUMNS)
 
 
 def refresh_dataset_incremental(spark: SparkSession, reports: DataFrame, attempts: DataFrame, export: DataFrame,

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import casefold
 from pkgtrace.operators.archives import declared_coordinate
 from pkgtrace.operators.attempts import epoch_seconds, manifest_anomalies
+from pkgtrace.operators import ordinal
 from pkgtrace.operators.ordinal import group_ordinal
 from pkgtrace.plans.audit import status_summary
 from pkgtrace.plans.planning import slice_rows
@@ -45,6 +48,22 @@ def test_slice_takes_the_rows_asked_for(many_partitions):
     assert tuple(got.first()) == (100, 5099, 5000, 5000)
 
 
+@pytest.mark.parametrize("start, limit", [(1, None), (1, 1), (40, 30), (199, 9), (200, 1), (201, 5), (77, None)])
+def test_slices_of_repeated_and_extreme_values(spark, start, limit):
+    rng = random.Random(3)
+    values = [rng.choice([-2 ** 63, 2 ** 63 - 1, 0, 5, 5, 6, 10 ** 15 + 1, 10 ** 15 + 2]) for _ in range(200)]
+    rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "n long").repartition(5)
+    got = sorted((r["at"], r.n) for r in slice_rows(rows, "n", start, limit, base=1, index_col="at").collect())
+    expected = sorted(values)[start - 1:][:limit]
+    assert got == list(enumerate(expected, 1))
+
+
+def test_a_small_slice_stores_no_other_rows(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordinal, "cut_lineage", lambda df: stored.append(df.count()) or df)
+    assert slice_rows(spark.range(ROWS), "id", 30_000, 1000, base=0).count() == 1000 and stored == [1000]
+
+
 def test_ordered_manifest_has_no_late_rows(many_partitions):
     manifest = many_partitions.range(ROWS).select(
         F.col("id").alias("attempt_seq"), F.lit("r1").alias("round"),

@@ -14,7 +14,8 @@ from pkgtrace.operators.attempts import latest_local_attempts
 from pkgtrace.sources.reports import ingest_round_reports
 from pkgtrace.operators.reports import trace_quality
 from pkgtrace.streaming import admission as stream_admission
-from pkgtrace.streaming.incremental import refresh_dataset_incremental
+from pkgtrace.streaming import incremental
+from pkgtrace.streaming.incremental import DatasetRefresher, refresh_dataset_incremental, tagged_stream
 from pkgtrace.streaming.tables import table_stream
 from tests.sql_compare import as_multiset
 
@@ -99,7 +100,23 @@ def test_status_counts_stream_equals_batch(spark, odd):
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
 
 
-def test_incremental_refresh_equals_full_build(spark, small):
+def test_a_batch_rewrites_the_buckets_of_its_keys_only(spark, small):
+    tables = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("run_reports", "run_attempts", "export_reports", "attack_metrics")]
+    reports, attempts, export, metrics = tables
+    refresher = DatasetRefresher(spark, tempfile.mkdtemp(prefix="dataset-"), export, metrics, buckets=8)
+    refresher(tagged_stream(reports, attempts), 0)
+    number, before = refresher.table.latest()
+    one = reports.filter("package IS NOT NULL").limit(1)
+    refresher(tagged_stream(one, attempts.limit(0)), 1)
+    _, after = refresher.table.latest()
+    assert sum(before["dataset"][b] != after["dataset"][b] for b in after["dataset"]) == 1
+    rows = refresher.dataset().count()
+    refresher(tagged_stream(reports, attempts), 1)  # the same batch again after a stop
+    assert refresher.table.latest() == (number + 1, after) and refresher.dataset().count() == rows
+
+
+def test_incremental_refresh_equals_full_build(spark, small, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDERS_PER_BUCKET", 2)
     reports = spark.read.parquet(f"{small}/run_reports.parquet")
     attempts = spark.read.parquet(f"{small}/run_attempts.parquet")
     export = spark.read.parquet(f"{small}/export_reports.parquet")

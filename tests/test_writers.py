@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pkgtrace.sources.export import compact_export_pages, write_export_pages
-from pkgtrace.sources.writers import append_run_attempts, write_dataset, write_status_report
+from pkgtrace.sources import writers
+from pkgtrace.sources.writers import append_run_attempts, read_run_attempts, write_dataset, write_status_report
 
 
 def test_dataset_written_twice_then_published(spark):
@@ -33,11 +34,38 @@ def test_manifest_append_is_idempotent(spark, small):
     append_run_attempts(path, first)
     append_run_attempts(path, attempts)
     append_run_attempts(path, attempts.filter("attempt_seq < 10"))
-    table = spark.read.parquet(path)
+    table = read_run_attempts(spark, path)
     assert table.count() == attempts.count()
     assert table.select("attempt_seq").distinct().count() == attempts.count()
 
 
+def test_overlapping_appends_at_the_same_time(spark, small, monkeypatch):
+    """A second writer finishes while the first is about to: each attempt stands once."""
+    attempts = spark.read.parquet(f"{small}/run_attempts.parquet")
+    path = os.path.join(tempfile.mkdtemp(prefix="manifest-"), "manifest")
+    last = attempts.agg(F.max("attempt_seq")).first()[0]
+    overtaken = []
+
+    class Overtaken(writers.Versions):
+        def put(self, number, state):
+            if len(overtaken) < 2:
+                overtaken.append(number)
+                append_run_attempts(path, attempts.filter(F.col("attempt_seq") > last * (0.7 - 0.4 * len(overtaken) // 2)))
+            return super().put(number, state)
+
+    monkeypatch.setattr(writers, "Versions", Overtaken)
+    append_run_attempts(path, attempts.filter(F.col("attempt_seq") <= last * 0.8))
+    table = read_run_attempts(spark, path)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, attempts.collect())) and len(overtaken) == 2
+
+
+def test_a_version_number_is_taken_once():
+    table = writers.Versions(tempfile.mkdtemp(prefix="versions-"))
+    assert table.latest() == (0, {})
+    assert table.put(1, {"a": 1}) and not table.put(1, {"a": 2}) and table.put(2, {"a": 3})
+    assert table.latest() == (2, {"a": 3}) and sorted(os.listdir(table.names)) == ["1", "2"]
+
+
 def test_export_pages_leave_out_the_last_page(spark, small):
     export = spark.read.parquet(f"{small}/export_reports.parquet")
     rows = export.count()
