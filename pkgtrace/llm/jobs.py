@@ -146,10 +146,11 @@ def whitened_components(embeddings: DataFrame, components: int = 16) -> DataFram
     ``deviation`` is the squared distance to the mean of the distinct vectors,
     times the square of their number ``n``, and so a whole number too.
     """
-    model = whitening.fit(embeddings, components)
+    distinct = whitening.distinct_vectors(embeddings)
+    model = whitening.fit(distinct, components)
     if model is None:
         return embeddings.sparkSession.createDataFrame([], WHITENED)
-    error = whitening.identity_error(embeddings, model)
+    error = whitening.identity_error(distinct, model)
     off_mean = F.zip_with("embedding", F.lit(model.totals), lambda x, total: model.n * x - total)
     deviation = F.aggregate(off_mean, F.lit(0).cast("long"), lambda total, d: total + d * d)
     explained = F.lit((model.eigenvalues / model.variance).tolist())

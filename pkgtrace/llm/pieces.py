@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pkgtrace.llm.columns import with_text_columns
+from pkgtrace.llm.columns import map_texts
 
 MARK = "▁"
 MARK_BYTES = MARK.encode()
@@ -195,4 +195,4 @@ def encode_documents(docs: DataFrame, model_path: str, add_end: bool = True, car
                  for x in (all_ids, all_ends)]
         return {"ids": lists[0], "ends": lists[1], "decoded": decoded}
 
-    return with_text_columns(docs, compute, "ids array<int>, ends array<int>, decoded string", carry, text_col)
+    return map_texts(docs, compute, "ids array<int>, ends array<int>, decoded string", carry, text_col)

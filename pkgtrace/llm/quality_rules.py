@@ -4,7 +4,8 @@ The rules count repetition and symbols within a text.  The comparison counts
 words and word pairs over the whole corpus and over its trusted part, and
 scores a document by the mean log ratio of the two shares over its words and
 pairs: text made of things that trusted documents never contain scores low,
-whatever its length and however large the corpus is.
+whatever its length and however large the corpus is.  The trusted share leaves
+out the document itself, so equal texts score alike whether trusted or not.
 
 Every word and pair has its own count.  The counts stay distributed: tasks
 send sorted hashes with the documents they occur in to one task per range of
@@ -40,7 +41,7 @@ RECEIVERS = 64
 RANGES = 1024
 # Hashes have 42 bits: 10 for the range and 32 within it.  The other 22 bits hold a document's place in its block.
 PLACE_BITS = 22
-BLOCK_NGRAMS = 4_000_000
+BLOCK_NGRAMS = 6_000_000
 BLOCK_DOCS = 60_000
 UNIT = 1 << 16  # log ratios are summed as whole numbers, so that their order does not matter
 _SENT = "range int, block long, n_all long, n_trusted long, n_trusted_docs int, parts array<binary>"
@@ -149,11 +150,21 @@ def _range_sums(rows: list[tuple], share: float) -> Iterator[tuple[int, np.ndarr
     _, index = np.unique(np.concatenate(keys), return_inverse=True)
     n_all = np.bincount(index, np.concatenate(times))
     n_trusted = np.bincount(index, np.concatenate(trusted))
-    ratios = np.rint(UNIT * np.log((n_trusted / share + PRIOR) / (n_all + PRIOR)))[index] if share else np.zeros(len(index))
-    end = 0
-    for (_, block, n_keys, n, _, parts), each in zip(rows, times):
+    def ratios(trusted_times: np.ndarray, all_times: np.ndarray) -> np.ndarray:
+        return np.rint(UNIT * np.log((trusted_times / share + PRIOR) / (all_times + PRIOR))) if share else 0 * all_times
+
+    n_all, n_trusted, end = n_all[index], n_trusted[index], 0
+    for (_, block, n_keys, n, n_trusted_docs, parts), each in zip(rows, times):
         start, end = end, end + n_keys
-        yield block, np.bincount(_places(parts[8:], n, each), np.repeat(ratios[start:end], each)).astype(np.int64)
+        places, key = _places(parts[8:], n, each), np.repeat(np.arange(start, end), each)
+        added = ratios(n_trusted[start:end], n_all[start:end])[key - start]
+        # A trusted document does not vouch for itself: what others of its kind contain decides.
+        own = np.flatnonzero(places < n_trusted_docs)
+        if len(own):
+            first = np.r_[True, (np.diff(key[own]) != 0) | (np.diff(places[own]) != 0)]
+            run = np.cumsum(first) - 1
+            added[own] = ratios(n_trusted[key[own]] - np.bincount(run)[run], n_all[key[own]])
+        yield block, np.bincount(places, added).astype(np.int64)
 
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,7 @@ class Encoder:
         joined = {token[i - 1] for token in ranks for i in range(1, len(token)) if token[i] == 32}
         self.whole = [c + " " for c in map(chr, range(0x3001)) if c.isspace() and c.encode()[-1] in joined | {32}]
         self.known: dict[str, bytes] = {}
+        self.counts: dict[str, int] = {}
 
     def packed(self, text: str) -> bytes:
         """Ids of a text, as numbers of type ``kind``."""
@@ -82,11 +83,15 @@ class Encoder:
             new = list(dict.fromkeys(p for p, ids in zip(rest, found) if ids is None))
             encoded = dict(zip(new, self._together(new)))
             found = [encoded[p] if ids is None else ids for p, ids in zip(rest, found)]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known.update((p, ids) for p, ids in encoded.items() if len(p) < 100)
+            self._remember(self.known, encoded)
         return np.array(self.encoding.encode_ordinary(first), self.kind).tobytes() + b"".join(found)
 
+    @staticmethod
+    def _remember(known: dict, parts: dict) -> None:
+        if len(known) > REMEMBERED:
+            known.clear()
+        known.update((p, value) for p, value in parts.items() if len(p) < 100)
+
     def _together(self, parts: list[str]) -> list[bytes]:
         """Ids of each of some parts with the blank before it; only the last part can be empty."""
         ids = np.array(self.encoding.encode_ordinary(" " + " ".join(parts)), self.kind)
@@ -96,7 +101,17 @@ class Encoder:
         return [joined[a:b] for a, b in zip([0, *last], last)]
 
     def count(self, text: str) -> int:
-        return len(self.packed(text)) // self.kind.itemsize
+        """Number of ids of a text; only parts not seen before are encoded."""
+        if not text or any(run in text for run in self.whole):
+            return len(self.encoding.encode_ordinary(text))
+        first, *rest = text.split(" ")
+        found = list(map(self.counts.get, rest))
+        if None in found:
+            new = list(dict.fromkeys(p for p, n in zip(rest, found) if n is None))
+            counted = {p: len(ids) // self.kind.itemsize for p, ids in zip(new, self._together(new))}
+            found = [counted[p] if n is None else n for p, n in zip(rest, found)]
+            self._remember(self.counts, counted)
+        return len(self.encoding.encode_ordinary(first)) + sum(found)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text and the end token."""

@@ -54,13 +54,17 @@ def usable(rows: DataFrame, vector_col: str = "embedding") -> DataFrame:
     return rows.filter((F.size(vector_col) > 0) & ~odd)
 
 
-def fit(rows: DataFrame, components: int, vector_col: str = "embedding") -> Whitening | None:
-    """The whitening of the distinct usable vectors, or None without any.
+def distinct_vectors(rows: DataFrame, vector_col: str = "embedding") -> DataFrame:
+    """Every usable vector once, as ``vector``, stored."""
+    return store(usable(rows, vector_col).select(F.col(vector_col).alias("vector")).distinct(), "whitening")
 
-    All usable vectors must have one length.  There are fewer components than
-    asked for if the vectors span fewer dimensions.
+
+def fit(distinct: DataFrame, components: int) -> Whitening | None:
+    """The whitening of ``distinct_vectors``, or None without any.
+
+    All must have one length.  There are fewer components than asked for if
+    the vectors span fewer dimensions.
     """
-    distinct = store(usable(rows, vector_col).select(F.col(vector_col).alias("vector")).distinct(), "whitening")
     lengths = distinct.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
     if lengths[0] is None:
         return None
@@ -73,9 +77,8 @@ def fit(rows: DataFrame, components: int, vector_col: str = "embedding") -> Whit
     return Whitening(n, totals, centre, shift, directions, eigenvalues, float(np.trace(covariance)))
 
 
-def identity_error(rows: DataFrame, model: Whitening, vector_col: str = "embedding") -> float:
-    """Largest difference between the covariance of the whitened distinct vectors and the identity."""
-    distinct = usable(rows, vector_col).select(F.col(vector_col).alias("vector")).distinct()
+def identity_error(distinct: DataFrame, model: Whitening) -> float:
+    """Largest difference between the covariance of the whitened ``distinct_vectors`` and the identity."""
     size = len(model.eigenvalues)
     _, covariance = centred_covariance(distinct, model.n, model.apply, size)
     return float(np.abs(covariance - np.eye(size)).max(initial=0))

@@ -137,7 +137,7 @@ def test_whitened_vectors_far_from_zero(spark):
 
 def test_vectors_without_use_or_spread(spark):
     same = spark.createDataFrame([(1, [2.0, 3.0]), (2, [2.0, 3.0]), (3, [float("nan"), 1.0])], "vec_id long, embedding array<double>")
-    model = whitening.fit(same, 2)
+    model = whitening.fit(whitening.distinct_vectors(same), 2)
     assert [r.whitened for r in whitening.whiten(same, model).collect()] == [[], []]
-    assert whitening.fit(same.filter("vec_id = 3"), 2) is None
+    assert whitening.fit(whitening.distinct_vectors(same.filter("vec_id = 3")), 2) is None
     assert jobs.whitened_components(same.filter("vec_id = 3")).count() == 0

@@ -138,18 +138,31 @@ def test_ratios_equal_plain_counts(spark):
     n_trusted = Counter(g for i in trusted for g in grams[i])
     share = n_trusted.total() / n_all.total()
     for i, found in grams.items():
-        expected = np.mean([np.log((n_trusted[g] / share + 2) / (n_all[g] + 2)) for g in found])
+        own = Counter(found) if i in trusted else Counter()
+        expected = np.mean([np.log(((n_trusted[g] - own[g]) / share + 2) / (n_all[g] + 2)) for g in found])
         assert got[i] == pytest.approx(expected, abs=1e-4)
 
 
 def test_every_trusted_document_counts(spark):
-    docs = spark.range(50_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
-    ratios = quality_rules.log_ratios(docs, docs)  # all are trusted, so no word is more common in one part
-    assert quality_rules.apply_rules(docs, ratios).filter("log_ratio = 0").count() == 50_500
+    docs = spark.range(50_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.floor(F.col("id") / 2)).alias("text"))
+    ratios = quality_rules.log_ratios(docs, docs)  # all are trusted, and each word stands in one other document
+    scores = quality_rules.apply_rules(docs, ratios).groupBy("log_ratio").count().collect()
+    assert [(round(r.log_ratio, 3), r["count"]) for r in scores] == [(round(np.log(3 / 4), 3), 50_500)]
+
+
+def test_trusted_documents_do_not_vouch_for_themselves(spark):
+    """Invented words, half of the texts with them trusted: all get the same verdict, as do usual texts."""
+    rng = np.random.default_rng(9)
+    rows = [(i, " ".join(f"invented{x}" for x in rng.integers(0, 10 ** 9, 100))) for i in range(40)]
+    rows += [(i, " ".join(f"usual{x}" for x in rng.integers(0, 50, 100))) for i in range(40, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    ratios = quality_rules.log_ratios(docs, docs.filter("doc_id % 2 = 0"))
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(docs, ratios).collect()}
+    assert kept == {i: i >= 40 for i in range(400)}
 
 
 def test_junk_is_rejected_however_large_the_corpus(spark):
-    rows = made_up_corpus(6000, 300_000)
+    rows = made_up_corpus(6000, 2_000)  # words recur, but most pairs of words stand in one text only
     for size in (300, 6000):
         docs = spark.createDataFrame(rows[:size], "doc_id long, text string").repartition(4)
         ratios = quality_rules.log_ratios(docs, docs.filter("doc_id % 4 > 1"))
