@@ -66,6 +66,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             old.unpersist()
         if changed == 0:
             break
+    if labels.is_cached:
+        held, labels = labels, _checkpoint(labels)
+        held.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 
