@@ -271,7 +271,7 @@ def audit(spark, root, start: int = 1, limit: int | None = None) -> DataFrame:
 
 def audit_archive_recovery(spark, root) -> DataFrame:
     """The audit table, stored with a JSON summary of its statuses."""
-    return publish_status_report(audit(spark, root), "recovery_status", "recovery-audit")
+    return publish_status_report(audit(spark, root), "recovery_status", "recovery-audit", order_by="input_index")
 
 
 def audit_status_summary(spark, root) -> DataFrame:
@@ -314,10 +314,12 @@ def store_paths(spark, root) -> DataFrame:
 
 
 def verify_recovered_artifacts(spark, root) -> DataFrame:
+    """One status per recovery candidate, published in candidate order with a summary."""
     t = _t(spark, root)
-    verified = recovery.verify_recovered_artifacts(_stored_candidates(spark, root), t.registry_responses,
-                                                   t.fetched_artifacts, t.archive_store, MIRROR_HOSTS)
-    return publish_status_report(verified, "status", "recovered-artifacts")
+    verified = recovery.verify_recovered_artifacts(_stored_candidates(spark, root), t.registry_responses, t.fetched_artifacts,
+                                                   t.archive_store, MIRROR_HOSTS, with_index=True)
+    report = publish_status_report(verified, "status", "recovered-artifacts", order_by="candidate_index")
+    return report.select(*recovery.RECOVERY_COLUMNS)
 
 
 def store_conflicts(spark, root) -> DataFrame:

@@ -29,16 +29,21 @@ def record_total():
 
 def label_distribution(dataset: DataFrame) -> DataFrame:
     """Row total, then row counts per value of Ecosystem, Label and Sub_Label
-    (nulls dropped, '' counted, values compared as written)."""
-    stacked = dataset.select(F.explode(F.array(
-        F.struct(F.lit("Ecosystem").alias("dimension"), F.col("Ecosystem").alias("value")),
-        F.struct(F.lit("Label").alias("dimension"), F.col("Label").cast("string").alias("value")),
-        F.struct(F.lit("Sub_Label").alias("dimension"), F.col("Sub_Label").alias("value")),
-    )).alias("d")).select("d.*").filter(F.col("value").isNotNull())
-    per_value = stacked.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    total = dataset.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("total").alias("dimension"), F.lit("").alias("value"), "row_count")
-    return total.unionByName(per_value)
+    (nulls dropped, '' counted, values compared as written).
+
+    All counts add up the rows per combination of the three, so the dataset is
+    read once.
+    """
+    combined = dataset.groupBy("Ecosystem", "Label", "Sub_Label").agg(F.count(F.lit(1)).alias("row_count"))
+
+    def counted(dimension: str, value):
+        return F.struct(F.lit(dimension).alias("dimension"), value.cast("string").alias("value"), "row_count")
+
+    rows = combined.select(F.inline(F.array(
+        counted("total", F.lit("")), *[counted(c, F.col(c)) for c in ("Ecosystem", "Label", "Sub_Label")])))
+    none = dataset.sparkSession.createDataFrame([("total", "", 0)], "dimension string, value string, row_count bigint")
+    return (rows.filter(F.col("value").isNotNull()).unionByName(none)
+            .groupBy("dimension", "value").agg(F.sum("row_count").alias("row_count")))
 
 
 def attack_profile(metrics: DataFrame) -> DataFrame:
@@ -71,21 +76,27 @@ def package_counts(dataset: DataFrame) -> DataFrame:
 
 def snapshot_composition(dataset: DataFrame) -> DataFrame:
     """Totals, benign and malicious counts, malicious share, and malicious
-    reports per analysis status."""
-    totals = dataset.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("Label") == 0).alias("benign"),
-                         F.count_if(F.col("Label") == 1).alias("malicious"))
-    nul = F.lit(None).cast("double")
-    fixed = totals.select(F.explode(F.array(
-        F.struct(F.lit("total").alias("measure"), F.col("total").alias("count"), nul.alias("share")),
-        F.struct(F.lit("benign").alias("measure"), F.col("benign").alias("count"), nul.alias("share")),
-        F.struct(F.lit("malicious").alias("measure"), F.col("malicious").alias("count"), nul.alias("share")),
-        F.struct(F.lit("malicious_share").alias("measure"), F.lit(None).cast("bigint").alias("count"),
-                 F.try_divide(F.col("malicious").cast("double"), F.col("total")).alias("share")),
-    )).alias("m")).select("m.*")
-    statuses = (dataset.filter(F.col("Label") == 1).groupBy("Analysis_Status").agg(F.count(F.lit(1)).alias("count"))
-                .select(F.concat(F.lit("status:"), F.col("Analysis_Status")).alias("measure"), "count",
-                        nul.alias("share")))
-    return fixed.unionByName(statuses)
+    reports per analysis status.
+
+    All add up the rows per label and status, so the dataset is read once.
+    """
+    combined = dataset.groupBy("Label", "Analysis_Status").agg(F.count(F.lit(1)).alias("n"))
+    benign, malicious = (F.when(F.col("Label") == label, F.col("n")).otherwise(F.lit(0)) for label in (0, 1))
+
+    def counted(measure, count):
+        return F.struct(measure.alias("measure"), count.cast("bigint").alias("count"), malicious.cast("bigint").alias("part"))
+
+    status = F.when(F.col("Label") == 1, F.concat(F.lit("status:"), F.col("Analysis_Status")))
+    rows = combined.select(F.inline(F.array(
+        counted(F.lit("total"), F.col("n")), counted(F.lit("benign"), benign), counted(F.lit("malicious"), malicious),
+        counted(F.lit("malicious_share"), F.col("n")), counted(status, F.col("n")))))
+    fixed = [(measure, 0, 0) for measure in ("total", "benign", "malicious", "malicious_share")]
+    none = dataset.sparkSession.createDataFrame(fixed, "measure string, count bigint, part bigint")
+    summed = (rows.filter(F.col("measure").isNotNull()).unionByName(none)
+              .groupBy("measure").agg(F.sum("count").alias("count"), F.sum("part").alias("part")))
+    is_share = F.col("measure") == "malicious_share"
+    return summed.select("measure", F.when(~is_share, F.col("count")).alias("count"),
+                         F.when(is_share, F.try_divide(F.col("part").cast("double"), F.col("count"))).alias("share"))
 
 
 def event_volume(dataset: DataFrame) -> DataFrame:

@@ -34,25 +34,21 @@ def legacy_current_diff(current: DataFrame, legacy: DataFrame) -> DataFrame:
 def dataset_consistency(dataset: DataFrame) -> DataFrame:
     """Violation counts of the invariants a correct build keeps (all 0)."""
     keyed = _keyed(dataset)
-    per_key = keyed.groupBy(*KEY_COLUMNS).agg(
-        F.count_if(F.col("Label") == 0).alias("_benign"), F.count_if(F.col("Label") == 1).alias("_mal"))
-    key_checks = per_key.agg(
-        F.count_if((F.col("_benign") > 0) & (F.col("_mal") > 0)).alias("key_in_both_labels"),
-        F.count_if(F.col("_mal") > 1).alias("malicious_key_repeated"))
     empty_lists = None
     for c in FEATURE_COLUMNS:
         e = F.coalesce(F.size(F.col(c)), F.lit(0)) == 0
         empty_lists = e if empty_lists is None else (empty_lists & e)
-    row_checks = keyed.agg(
-        F.count_if((F.col("Label") == 0) & (F.col("Analysis_Status") != "not_applicable")).alias("benign_not_applicable"),
-        F.count_if((F.col("Label") == 1) & F.col("Trace_Valid") & empty_lists).alias("invalid_without_lists"))
-
-    def rows(df, names):
-        return df.select(F.explode(F.array(*[
-            F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("violations"))
-            for n in names])).alias("c")).select("c.*")
-    return (rows(key_checks, ["key_in_both_labels", "malicious_key_repeated"])
-            .unionByName(rows(row_checks, ["benign_not_applicable", "invalid_without_lists"])))
+    per_key = keyed.groupBy(*KEY_COLUMNS).agg(
+        F.count_if(F.col("Label") == 0).alias("_benign"), F.count_if(F.col("Label") == 1).alias("_mal"),
+        F.count_if((F.col("Label") == 0) & (F.col("Analysis_Status") != "not_applicable")).alias("_status"),
+        F.count_if((F.col("Label") == 1) & F.col("Trace_Valid") & empty_lists).alias("_lists"))
+    checks = {"key_in_both_labels": F.count_if((F.col("_benign") > 0) & (F.col("_mal") > 0)),
+              "malicious_key_repeated": F.count_if(F.col("_mal") > 1),
+              "benign_not_applicable": F.sum("_status"), "invalid_without_lists": F.sum("_lists")}
+    counts = per_key.agg(*[violations.alias(check) for check, violations in checks.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check"), F.coalesce(check, F.lit(0)).cast("bigint").alias("violations"))
+        for check in checks])))
 
 
 def advisory_trace_status(catalogue: DataFrame, dataset: DataFrame) -> DataFrame:

@@ -37,10 +37,11 @@ def _write_marker(spark, path: str, payload: dict) -> None:
         .coalesce(1).write.mode("overwrite").text(path)
 
 
-def _store_twice(df: DataFrame, out_dir: str, csv_name: str) -> DataFrame:
-    """The rows as Parquet and, from there, as CSV; returns the stored rows."""
-    df.write.parquet(f"{out_dir}/parquet")
+def _store_twice(df: DataFrame, out_dir: str, csv_name: str, order_by: str | None = None) -> DataFrame:
+    """The rows as Parquet and, from there, as CSV, both in the order of a column if one is named; returns the stored rows."""
+    (df.orderBy(order_by) if order_by else df).write.parquet(f"{out_dir}/parquet")
     stored = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/parquet")
+    stored = stored.orderBy(order_by) if order_by else stored
     csv_ready(stored).write.option("header", True).option("escape", '"').csv(f"{out_dir}/{csv_name}")
     return stored
 
@@ -64,17 +65,19 @@ def publish(df: DataFrame, purpose: str, **beside: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(payload["parquet"])
 
 
-def publish_status_report(df: DataFrame, status_col: str, purpose: str) -> DataFrame:
+def publish_status_report(df: DataFrame, status_col: str, purpose: str, order_by: str | None = None) -> DataFrame:
     """Write a status report to a new shared folder; returns the stored detail rows."""
     out_dir = shared_dir(df.sparkSession, purpose)
-    write_status_report(df, status_col, out_dir)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/parquet")
+    write_status_report(df, status_col, out_dir, order_by=order_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/parquet")
+    return stored.orderBy(order_by) if order_by else stored
 
 
-def write_status_report(df: DataFrame, status_col: str, out_dir: str, total_key: str = "total") -> dict:
+def write_status_report(df: DataFrame, status_col: str, out_dir: str, total_key: str = "total",
+                        order_by: str | None = None) -> dict:
     """The detail table as Parquet and as CSV (a header even when empty), and a
     JSON summary of counts per status, sorted by status."""
-    stored = _store_twice(df, out_dir, "detail")
+    stored = _store_twice(df, out_dir, "detail", order_by)
     counts = stored.groupBy(status_col).count().collect()
     by_status = {r[status_col]: r["count"] for r in sorted(counts, key=lambda r: str(r[status_col]))}
     summary = {total_key: int(sum(by_status.values())), "by_status": by_status}
