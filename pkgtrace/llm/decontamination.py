@@ -9,6 +9,7 @@ scanned in blocks, one pass over the documents per block.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pkgtrace.llm.columns import _arrow_type
 from pkgtrace.session import cut_lineage
 
 WINDOW = 10
-BLOCK_BYTES = 64_000_000
+# About 400 MB as a hash set.
+BLOCK_BYTES = 32_000_000
 # Lower-cases A-Z and blanks everything below 0x80 but letters and digits.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))
@@ -32,47 +34,61 @@ def words_of(text: str) -> list[bytes]:
 
 
 class WindowSet:
-    """Hash set of the word windows of benchmark items, and who has each."""
+    """Hash set of the word windows of benchmark items, and who has each.
+
+    The items' words stand as numbers in one array.  The hashes of all windows
+    lie sorted in another, each with the place of its window, so the set takes
+    about 16 bytes a word besides the distinct words.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        self.ids: dict[bytes, int] = {}
-        owners: dict[tuple[bytes, ...], set] = defaultdict(set)
-        for item_id, text in items:
-            words = words_of(text or "")
-            size = min(WINDOW, len(words))
-            for i in range(len(words) - size + 1 if size else 0):
-                owners[tuple(words[i:i + size])].add(item_id)
-        for window in owners:
-            for word in window:
-                self.ids.setdefault(word, len(self.ids) + 1)
-        by_size: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
-        for window, who in owners.items():
-            key = int(self._hashes(np.array([self.ids[w] for w in window], np.uint64), len(window))[0])
-            by_size[len(window)][key].append((window, sorted(who, key=str)))
-        self.windows = {size: (np.array(sorted(found), np.uint64), dict(found)) for size, found in by_size.items()}
+        self.ids: dict[bytes, int] = defaultdict(count(1).__next__)
+        self.names = [item_id for item_id, _ in items]
+        numbers = [np.fromiter(map(self.ids.__getitem__, words_of(text or "")), np.int32) for _, text in items]
+        self.ids = dict(self.ids)
+        self.words = np.concatenate([*numbers, np.zeros(0, np.int32)])
+        sizes = np.array([len(n) for n in numbers], np.int64)
+        self.starts = np.cumsum(sizes) - sizes
+        self.windows = {}
+        for size in np.unique(np.minimum(sizes, WINDOW)).tolist():
+            if size:
+                item = np.flatnonzero(np.minimum(sizes, WINDOW) == size)
+                times = sizes[item] - size + 1
+                at = np.repeat(self.starts[item] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                hashes = self._hashes(self.words, size)[at]
+                order = np.argsort(hashes)
+                self.windows[size] = hashes[order], at[order].astype(np.int32)
 
     @staticmethod
     def _hashes(ids: np.ndarray, size: int) -> np.ndarray:
         total = np.zeros(len(ids) - size + 1, np.uint64)
         for k in range(size):
-            total += ids[k:k + len(total)] * _MIX[k]
+            total += ids[k:k + len(total)].astype(np.uint64) * _MIX[k]
         return total ^ (total >> np.uint64(31))
 
     def scan(self, words: list[bytes]) -> tuple[list[int], set]:
         """Start and end of every verified hit, flattened, and the items hit."""
-        ids = np.fromiter((self.ids.get(w, 0) for w in words), np.uint64, len(words))
+        ids = np.fromiter((self.ids.get(w, 0) for w in words), np.int32, len(words))
         spans: list[int] = []
         items: set = set()
-        for size, (keys, found) in self.windows.items():
+        for size, (keys, places) in self.windows.items():
             if len(words) < size:
                 continue
             hashes = self._hashes(ids, size)
-            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-            for i in np.flatnonzero(keys[at] == hashes).tolist():
-                for window, who in found[int(hashes[i])]:
-                    if tuple(words[i:i + size]) == window:
-                        spans += (i, i + size)
-                        items.update(who)
+            first = np.searchsorted(keys, hashes)
+            hit = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == hashes)
+            if not len(hit):
+                continue
+            times = np.searchsorted(keys, hashes[hit], side="right") - first[hit]
+            own = np.repeat(hit, times)
+            place = places[np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(len(own))]
+            same = np.ones(len(own), bool)
+            for k in range(size):
+                same &= self.words[place + k] == ids[own + k]
+            for start in np.unique(own[same]).tolist():
+                spans += (start, start + size)
+            holders = np.unique(np.searchsorted(self.starts, place[same], side="right") - 1)
+            items.update(self.names[i] for i in holders.tolist())
         return spans, items
 
 

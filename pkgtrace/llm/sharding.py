@@ -91,13 +91,14 @@ def shard_evenly(docs: DataFrame, size: Column, shards: int, key_cols=("doc_id",
     offsets = counts.select(F.col("shard").alias("_shard"), F.col("bin").alias("_bin"),
                             F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*kept, position.alias("_position"))
+    # The columns of docs travel as one struct, so that none can clash with those added here.
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")])
+    placed = docs.select(kept.alias("_row"), F.struct(*key_cols).alias("_key"), position.alias("_position"))
     placed = placed.withColumns({
         "_in_shard": sum((F.col("_position") >= F.lit(b)).cast("int") for b in bounds) if bounds else F.lit(0),
         "_in_bin": F.shiftright("_position", shift)})
-    within = Window.partitionBy("_in_shard", "_in_bin").orderBy("_position", *key_cols)
+    within = Window.partitionBy("_in_shard", "_in_bin").orderBy("_position", "_key")
     return (placed.withColumn("_n", F.row_number().over(within))
             .join(offsets, (F.col("_in_shard") == F.col("_shard")) & (F.col("_in_bin") == F.col("_bin")))
-            .select(*kept, F.col("_in_shard").cast("int").alias("shard"),
+            .select("_row.*", F.col("_in_shard").cast("int").alias("shard"),
                     (F.col("_before") + F.col("_n") - 1).alias("slot")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -101,6 +102,19 @@ def test_benchmark_text_is_found_word_by_word(spark, docs):
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_a_large_benchmark_takes_little_memory():
+    rng = np.random.default_rng(1)
+    items = [(str(i), " ".join(f"word{x}" for x in rng.integers(0, 20_000, 500))) for i in range(600)]
+    size = sum(len(text) for _, text in items)
+    tracemalloc.start()
+    windows = decontamination.WindowSet(items)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 12 * size
+    spans, found = windows.scan(decontamination.words_of("x " + items[7][1]))
+    assert found == {"7"} and spans[0] == 1 and spans[-1] == 501
+
+
 def test_rule_counts_equal_a_plain_version(spark, docs):
     trusted = spark.createDataFrame([(4,), (10,), (4,), (None,)], "doc_id long")
     ratios = quality_rules.log_ratios(docs, trusted)
