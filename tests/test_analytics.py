@@ -4,7 +4,6 @@ collected rows of the small tables."""
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from pkgtrace.functions.keys import KEY_COLUMNS
 from pkgtrace.jobs import core, extra
 from pkgtrace.operators import events, models
 from pkgtrace.operators.approx import package_keys
+from pkgtrace.operators.reports import FEATURE_COLUMNS
 
 
 def _union_find(edges):
@@ -125,7 +125,16 @@ def test_trace_classifier_scores_held_out_keys(spark, data_dir):
     rows = scored.collect()
     assert rows
     assert all(0.0 <= r.malicious_probability <= 1.0 for r in rows)
-    labels = {r.Label for r in rows}
-    if labels == {0, 1}:
-        auc = models.held_out_auc(scored)
-        assert not math.isnan(auc) and auc >= 0.5
+    assert {r.Label for r in rows} == {0, 1} and models.held_out_auc(scored) >= 0.9
+
+
+def test_attack_types_are_told_by_their_commands(spark):
+    """Made-up traces: each attack type runs commands of its own."""
+    types = {"dropper": "curl payload", "spyware": "cat passwords", "miner": "xmrig pool"}
+    rows = [("npm", f"p{i}", "1", 1, kind, [f'{{"Command":["sh","-c","{types[kind]} {i % 7}"]}}'])
+            for i in range(300) for kind in [list(types)[i % 3]]]
+    dataset = spark.createDataFrame(rows, "Ecosystem string, Name string, Version string, Label int, Sub_Label string, "
+                                          "install_Commands array<string>")
+    others = {c: F.lit(None).cast("array<string>") for c in FEATURE_COLUMNS if c != "install_Commands"}
+    scored = models.attack_type_classifier(dataset.withColumns(others))
+    assert scored.count() > 30 and models.held_out_accuracy(scored, "Sub_Label", "predicted_Sub_Label") >= 0.95
