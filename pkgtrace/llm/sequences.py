@@ -26,7 +26,6 @@ from pkgtrace.session import cut_lineage
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
-REMEMBERED = 500_000
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -50,13 +49,7 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids by a file of byte-pair ranks.
-
-    Where no token reaches across the start of a blank, texts are cut at single
-    blanks and each distinct part is encoded once.  In a text with longer runs
-    of blanks the split depends on what follows; it is encoded as a whole, and
-    so is a text with a white character before a blank that a token can join.
-    """
+    """Token ids by a file of byte-pair ranks."""
 
     def __init__(self, ranks_path: str):
         import tiktoken
@@ -65,57 +58,13 @@ class Encoder:
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = self.encoding.max_token_value + 1
         self.kind = token_type(self.end)
-        self.sizes = np.zeros(self.end, np.int64)  # bytes of text that each token covers
-        self.sizes[list(ranks.values())] = list(map(len, ranks))
-        # Only runs of white characters hold a blank after their start; the last byte of the character before it decides.
-        joined = {token[i - 1] for token in ranks for i in range(1, len(token)) if token[i] == 32}
-        self.whole = [c + " " for c in map(chr, range(0x3001)) if c.isspace() and c.encode()[-1] in joined | {32}]
-        self.known: dict[str, bytes] = {}
-        self.counts: dict[str, int] = {}
-
-    def packed(self, text: str) -> bytes:
-        """Ids of a text, as numbers of type ``kind``."""
-        if not text or any(run in text for run in self.whole):
-            return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
-        first, *rest = text.split(" ")
-        found = list(map(self.known.get, rest))
-        if None in found:
-            new = list(dict.fromkeys(p for p, ids in zip(rest, found) if ids is None))
-            encoded = dict(zip(new, self._together(new)))
-            found = [encoded[p] if ids is None else ids for p, ids in zip(rest, found)]
-            self._remember(self.known, encoded)
-        return np.array(self.encoding.encode_ordinary(first), self.kind).tobytes() + b"".join(found)
-
-    @staticmethod
-    def _remember(known: dict, parts: dict) -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update((p, value) for p, value in parts.items() if len(p) < 100)
-
-    def _together(self, parts: list[str]) -> list[bytes]:
-        """Ids of each of some parts with the blank before it; only the last part can be empty."""
-        ids = np.array(self.encoding.encode_ordinary(" " + " ".join(parts)), self.kind)
-        wanted = np.cumsum([len(p.encode()) + 1 for p in parts])
-        last = (self.kind.itemsize * (np.searchsorted(np.cumsum(self.sizes[ids]), wanted) + 1)).tolist()
-        joined = ids.tobytes()
-        return [joined[a:b] for a, b in zip([0, *last], last)]
 
     def count(self, text: str) -> int:
-        """Number of ids of a text; only parts not seen before are encoded."""
-        if not text or any(run in text for run in self.whole):
-            return len(self.encoding.encode_ordinary(text))
-        first, *rest = text.split(" ")
-        found = list(map(self.counts.get, rest))
-        if None in found:
-            new = list(dict.fromkeys(p for p, n in zip(rest, found) if n is None))
-            counted = {p: len(ids) // self.kind.itemsize for p, ids in zip(new, self._together(new))}
-            found = [counted[p] if n is None else n for p, n in zip(rest, found)]
-            self._remember(self.counts, counted)
-        return len(self.encoding.encode_ordinary(first)) + sum(found)
+        return len(self.encoding.encode_ordinary(text))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text and the end token."""
-        return np.append(np.frombuffer(self.packed(text), self.kind), self.kind.type(self.end))
+        return np.array([*self.encoding.encode_ordinary(text), self.end], self.kind)
 
 
 @lru_cache(maxsize=1)
