@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
 from pkgtrace.jobs.core import _t, labelled_dataset, legacy_dataset
-from pkgtrace.operators import admission, approx, archives, attempts, catalogue, events, graph, models
+from pkgtrace.operators import admission, approx, archives, attempts, catalogue, events, graph, models, payloads
 from pkgtrace.operators.advisories import advisory_reference_index
 from pkgtrace.plans import analytics, releases
 from pkgtrace.session import cut_lineage, shared_dir
@@ -116,6 +116,13 @@ def malicious_indicators(spark, root) -> DataFrame:
     return publish(releases.malicious_indicators(labelled_dataset(spark, root, keep_keys=True)), "indicators")
 
 
+def archive_payloads(spark, root) -> DataFrame:
+    """Files inside all archives by content, published beside the archives that could not be read."""
+    t = _t(spark, root)
+    read = payloads.read_payloads(t.archive_files, t.fetched_artifacts)
+    return publish(payloads.archive_payloads(read), "archive-payloads", unreadable=payloads.unreadable_archives(read))
+
+
 # --- sizing statistics ------------------------------------------------------
 
 def approx_distinct_packages(spark, root) -> DataFrame:

@@ -154,3 +154,16 @@ def read_files(files: DataFrame, read: Callable[..., Iterable[tuple]], schema: s
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(fields)
     return map_files(files, lambda *row: in_batches(read(*row), arrow, READ_ROWS_PER_BATCH), fields, *columns)
+
+
+def map_rows(rows: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``read`` returns for each row of ``rows``, in the task that has it."""
+    fields = T.StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from read(*(column[i].as_py() for column in batch.columns))
+
+    return rows.mapInArrow(lambda b: in_batches(mapped(b), arrow, READ_ROWS_PER_BATCH), fields)
