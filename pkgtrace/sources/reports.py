@@ -49,10 +49,10 @@ def ingest_round_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantine
 
 
-def write_ingested(good: DataFrame, quarantine: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+def write_ingested(good: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
     """Good reports as Parquet partitioned by round; quarantine beside them."""
-    good.write.mode(mode).partitionBy("round").parquet(f"{out_dir}/reports")
-    quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
+    good.write.partitionBy("round").parquet(f"{out_dir}/reports")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
 
 
 def _text(value) -> str | None:
