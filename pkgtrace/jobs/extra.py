@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
 from pkgtrace.jobs.core import _t, labelled_dataset, legacy_dataset
-from pkgtrace.operators import admission, approx, archives, attempts, catalogue, events, graph, models, payloads
+from pkgtrace.operators import addresses, admission, approx, archives, attempts, behaviours, catalogue, events, graph, models, payloads
 from pkgtrace.operators.advisories import advisory_reference_index
-from pkgtrace.plans import analytics, releases
+from pkgtrace.operators.reports import FEATURE_COLUMNS, feature_columns
+from pkgtrace.plans import analytics, history, releases
+from pkgtrace.plans.dataset import BENIGN_SOURCE
 from pkgtrace.session import cut_lineage, shared_dir
 from pkgtrace.sources import export as export_source
 from pkgtrace.sources.reports import ingest_round_reports as _ingest
@@ -19,6 +21,7 @@ from pkgtrace.sources.writers import append_run_attempts as _append
 from pkgtrace.sources.writers import publish, read_run_attempts
 from pkgtrace.streaming import admission as stream_admission
 from pkgtrace.streaming.incremental import refresh_dataset_incremental as _refresh
+from pkgtrace.streaming.recalls import stream_benign_recalls as _stream_recalls
 from pkgtrace.streaming.tables import table_stream
 
 
@@ -123,6 +126,49 @@ def archive_payloads(spark, root) -> DataFrame:
     return publish(payloads.archive_payloads(read), "archive-payloads", unreadable=payloads.unreadable_archives(read))
 
 
+# --- history and behaviour --------------------------------------------------
+
+def dataset_growth(spark, root) -> DataFrame:
+    """Size of the dataset at the end of each month."""
+    t = _t(spark, root)
+    return history.dataset_growth(t.run_reports, t.run_attempts, t.export_reports)
+
+
+def package_dossiers(spark, root) -> DataFrame:
+    """All that is known of each package version, published as a file."""
+    t = _t(spark, root)
+    good, _ = _ingest(t.run_reports)
+    return publish(history.package_dossiers(
+        t.advisories, archives.archive_content_index(t.archive_files), t.run_attempts, good, t.export_reports,
+        t.released_dataset, labelled_dataset(spark, root, keep_keys=True)), "dossiers")
+
+
+def unkept_behaviour(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return behaviours.unkept_behaviour(t.run_reports, t.run_attempts)
+
+
+def trace_families(spark, root) -> DataFrame:
+    return behaviours.trace_families(labelled_dataset(spark, root, keep_keys=True))
+
+
+def retro_hunt(spark, root, new_round: str = "recovered_local", old_round: str = "bkc_local") -> DataFrame:
+    """Addresses of the newest round in the traces of the round before and of the benign export."""
+    t = _t(spark, root)
+    good, _ = _ingest(t.run_reports)
+
+    def traces(rows: DataFrame, source, trace_id: str) -> DataFrame:
+        lists = [c.alias(name) for name, c in feature_columns(rows).items()]
+        keyed = with_key(rows.select(source.alias("source"), F.col(trace_id).alias("trace_id"), "package", *lists),
+                         F.col("package.Ecosystem"), F.col("package.Name"), F.col("package.Version"))
+        return keyed.select("source", "trace_id", *KEY_COLUMNS, *FEATURE_COLUMNS)
+
+    reports = traces(good, F.col("round"), "report_id")
+    older = reports.filter(F.col("source") == old_round).unionByName(
+        traces(t.export_reports, F.lit(BENIGN_SOURCE), "row_number"))
+    return addresses.find_addresses(addresses.socket_addresses(reports.filter(F.col("source") == new_round)), older)
+
+
 # --- sizing statistics ------------------------------------------------------
 
 def approx_distinct_packages(spark, root) -> DataFrame:
@@ -206,6 +252,12 @@ def stream_status_counts(spark, root) -> DataFrame:
     return stream_admission.stream_status_counts(spark, reports, f"{work}/out", f"{work}/checkpoint")
 
 
+def stream_benign_recalls(spark, root) -> DataFrame:
+    (advisories,) = _streams(spark, root, "advisories")
+    work = shared_dir(spark, "benign-recalls")
+    return _stream_recalls(spark, advisories, _t(spark, root).released_dataset, f"{work}/out", f"{work}/checkpoint")
+
+
 def refresh_dataset_incremental(spark, root) -> DataFrame:
     t = _t(spark, root)
     reports, attempts = _streams(spark, root, "run_reports", "run_attempts")

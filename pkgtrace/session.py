@@ -98,6 +98,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new shared folder and read from there, so that later plans know its size."""
+    folder = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``pkgtrace`` importable by the Python workers of a running session.
 

@@ -8,14 +8,17 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pkgtrace.functions.keys import KEY_COLUMNS, with_key
 from pkgtrace.jobs import core
 from pkgtrace.operators.admission import best_report_per_key
+from pkgtrace.operators.advisories import advisory_keys
 from pkgtrace.operators.attempts import latest_local_attempts
 from pkgtrace.sources.reports import ingest_round_reports
 from pkgtrace.operators.reports import trace_quality
 from pkgtrace.streaming import admission as stream_admission
 from pkgtrace.streaming import incremental
 from pkgtrace.streaming.incremental import DatasetRefresher, refresh_dataset_incremental, tagged_stream
+from pkgtrace.streaming.recalls import stream_benign_recalls
 from pkgtrace.streaming.tables import table_stream
 from tests.sql_compare import as_multiset
 
@@ -100,6 +103,24 @@ def test_status_counts_stream_equals_batch(spark, odd):
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
 
 
+def test_benign_recalls_do_not_depend_on_arrival(spark, odd):
+    advisories = spark.read.parquet(f"{odd}/advisories.parquet").withColumn("seq", F.monotonically_increasing_id() % 97)
+    released = spark.read.parquet(f"{odd}/released_dataset.parquet")
+    landing, deliver = _staged(spark, advisories.unionByName(advisories), "seq")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    for n in (1, 3, 3):
+        deliver(n)
+        got = stream_benign_recalls(spark, table_stream(spark, landing, 1), released, f"{work}/out", f"{work}/ck")
+    labels, named = {}, {}
+    for *key, label in with_key(released, "ecosystem", "name", "version").select(*KEY_COLUMNS, "label").collect():
+        labels.setdefault(tuple(key), []).append(label)
+    for advisory, *key in advisory_keys(advisories).collect():
+        named.setdefault(tuple(key), set()).add(advisory)
+    expected = [(*key, labels[key].count(0), 1 in labels[key], sorted(ids)) for key, ids in named.items()
+                if key[2] and 0 in labels.get(key, [])]
+    assert sorted(map(tuple, got.collect())) == sorted(expected) and expected
+
+
 def test_a_batch_rewrites_the_buckets_of_its_keys_only(spark, small):
     tables = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("run_reports", "run_attempts", "export_reports", "attack_metrics")]
     reports, attempts, export, metrics = tables
