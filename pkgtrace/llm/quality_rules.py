@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgtrace.llm.columns import with_text_columns
+from pkgtrace.llm.shared_files import store
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
@@ -37,12 +38,15 @@ MIN_SCORE = -0.38
 # Each word or pair counts as if seen so often more, with the corpus's overall share of trusted text.
 PRIOR = 2
 
-RECEIVERS = 64
-RANGES = 1024
-# Hashes have 42 bits: 10 for the range and 32 within it.  The other 22 bits hold a document's place in its block.
-PLACE_BITS = 22
+# Each range of hashes gets the words of about so many characters of text; a receiver works on 16 ranges, one by one.
+CHARS_PER_RANGE = 1 << 26
+RANGES_PER_RECEIVER = 16
+# A hash has its range's bits and 32 more.  What is left of 64 bits holds a document's place in its block.
+MIN_RANGE_BITS, MAX_RANGE_BITS = 10, 20
 BLOCK_NGRAMS = 6_000_000
 BLOCK_DOCS = 60_000
+# A receiver adds up the sums of so many documents over its ranges; those of others it sends range by range.
+DOCS_HELD = 8_000_000
 UNIT = 1 << 16  # log ratios are summed as whole numbers, so that their order does not matter
 _SENT = "range int, block long, n_all long, n_trusted long, n_trusted_docs int, parts array<binary>"
 
@@ -102,27 +106,35 @@ def _document_key(docs: DataFrame, id_col: str, text_col: str):
     return F.xxhash64(docs[id_col], docs[text_col])
 
 
-def _block_rows(block: int, keys: list[int], hashes: list[np.ndarray], trusted: np.ndarray) -> Iterator[tuple]:
+def _range_bits(docs: DataFrame, text_col: str, chars_per_range: int) -> int:
+    """Bits that number the ranges of hashes: twice the text gives twice as many ranges."""
+    chars = docs.agg(F.sum(F.length(text_col).cast("long"))).first()[0] or 0
+    return min(MAX_RANGE_BITS, max(MIN_RANGE_BITS, (chars // chars_per_range).bit_length()))
+
+
+def _block_rows(block: int, keys: list[int], hashes: list[np.ndarray], trusted: np.ndarray, range_bits: int) -> Iterator[tuple]:
     """What a block of documents sends: its totals to each receiver, its documents to one, its hashes by range."""
+    ranges, place_bits = 1 << range_bits, 32 - range_bits
+    receivers = ranges // RANGES_PER_RECEIVER
     order = np.argsort(~trusted, kind="stable")  # trusted documents come first
     sizes = np.array([len(hashes[i]) for i in order], np.int64)
     n_trusted_docs = int(trusted.sum())
     totals = int(sizes.sum()), int(sizes[:n_trusted_docs].sum())
-    for receiver in range(RECEIVERS):
-        mine = receiver == block % RECEIVERS
+    for receiver in range(receivers):
+        mine = receiver == block % receivers
         parts = [*packed(np.array(keys, np.int64)[order]), *packed(sizes)] if mine else []
-        yield receiver - RECEIVERS, block, *totals, len(keys), parts
-    found = np.concatenate([hashes[i] for i in order]) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
+        yield receiver - receivers, block, *totals, len(keys), parts
+    found = np.concatenate([hashes[i] for i in order]) >> np.uint64(place_bits) << np.uint64(place_bits)
     found |= np.repeat(np.arange(len(order), dtype=np.uint64), sizes)
     found.sort()
-    places = (found & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint16)
-    found >>= np.uint64(PLACE_BITS)
+    places = (found & np.uint64((1 << place_bits) - 1)).astype(np.uint16)
+    found >>= np.uint64(place_bits)
     starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]]) if len(found) else np.zeros(0, np.int64)
     # Places are kept as steps from the place before, which are small for common words.
     steps_on = np.diff(places, prepend=np.uint16(0))
     steps_on[starts] = places[starts]
     distinct, starts = found[starts], np.r_[starts, len(found)]
-    cuts = np.searchsorted(distinct, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+    cuts = np.searchsorted(distinct, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)).tolist()
     distinct = distinct.astype(np.uint32)
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
@@ -167,85 +179,99 @@ def _range_sums(rows: list[tuple], share: float) -> Iterator[tuple[int, np.ndarr
         yield block, np.bincount(places, added).astype(np.int64)
 
 
-def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _receive(batches: Iterator[pa.RecordBatch], docs_held: int) -> Iterator[pa.RecordBatch]:
     """Sums of log ratios per document of each block, over the ranges of one receiver."""
     def rows() -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*(column.to_pylist() for column in batch.columns))
 
-    n_all = n_trusted = 0
+    n_all = n_trusted = held = 0
     sums: dict[int, np.ndarray] = {}
     for number, group in groupby(rows(), key=itemgetter(0)):
         if number < 0:
             for _, block, block_all, block_trusted, n_docs, parts in group:
                 n_all, n_trusted = n_all + block_all, n_trusted + block_trusted
-                sums[block] = np.zeros(n_docs, np.int64)
+                if held + n_docs <= docs_held:
+                    sums[block] = np.zeros(n_docs, np.int64)
+                    held += n_docs
                 if parts:
-                    yield _sum_row(block, n_docs, True, parts)
+                    yield _sum_row(block, n_docs, "documents", parts)
             continue
         for block, added in _range_sums(list(group), n_trusted / n_all):
-            sums[block][:len(added)] += added
+            if block in sums:
+                sums[block][:len(added)] += added
+            elif len(places := np.flatnonzero(added)):
+                yield _sum_row(block, len(places), "some", [*packed(places.astype(np.uint16)), *packed(added[places])])
     for block, total in sums.items():
-        yield _sum_row(block, len(total), False, packed(total))
+        yield _sum_row(block, len(total), "all", packed(total))
 
 
-def _sum_row(block: int, n_docs: int, is_index: bool, parts: list[bytes]) -> pa.RecordBatch:
+def _sum_row(block: int, n: int, kind: str, parts: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([n_docs], pa.int32()), pa.array([is_index]), pa.array([parts], pa.list_(pa.binary()))],
-        names=["block", "n_docs", "is_index", "parts"])
+        [pa.array([block]), pa.array([n], pa.int32()), pa.array([kind]), pa.array([parts], pa.list_(pa.binary()))],
+        names=["block", "n", "kind", "parts"])
 
 
 def _block_scores(table: pa.Table) -> pa.Table:
     """Key and mean log ratio of each document of a block."""
-    total = 0
-    for n, is_index, parts in zip(*(table.column(c).to_pylist() for c in ("n_docs", "is_index", "parts"))):
-        if is_index:
-            keys, sizes = unpacked(parts[:8], n, np.int64), unpacked(parts[8:], n, np.int64)
+    rows = sorted(zip(*(table.column(c).to_pylist() for c in ("kind", "n", "parts"))), key=lambda row: row[0] != "documents")
+    _, n_docs, parts = rows[0]
+    keys, sizes = unpacked(parts[:8], n_docs, np.int64), unpacked(parts[8:], n_docs, np.int64)
+    total = np.zeros(n_docs, np.int64)
+    for kind, n, parts in rows[1:]:
+        if kind == "all":
+            total += unpacked(parts, n, np.int64)
         else:
-            total = total + unpacked(parts, n, np.int64)
+            total[unpacked(parts[:2], n, np.uint16)] += unpacked(parts[2:], n, np.int64)
     return pa.table({"document_key": keys, "log_ratio": total / UNIT / np.maximum(sizes, 1)})
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               chars_per_range: int = CHARS_PER_RANGE, docs_held: int = DOCS_HELD) -> DataFrame:
     """``document_key`` and ``log_ratio`` of each document: how much more its words occur in trusted text than in all.
 
     ``trusted_ids`` has ``id_col``; repeated and null ids count once or not at
-    all.  Every task gets them as hashes, 8 bytes for each.  Without trusted
-    text all ratios are 0.
+    all.  Few are sent to every task, many are joined by a shuffle.  Without
+    trusted text all ratios are 0.  ``chars_per_range`` and ``docs_held`` bound
+    the memory of a task and do not change the result.
     """
     same_type = F.col(id_col).cast(docs.schema[id_col].dataType)
-    chosen = (trusted_ids.select(same_type.alias(id_col)).dropna().select(F.xxhash64(id_col).alias("id")).distinct()
-              .toArrow())
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(chosen.column("id").to_numpy()))
+    # Stored first, so that the join knows how many there are.
+    chosen = store(trusted_ids.select(same_type.alias(id_col)).dropna().select(F.xxhash64(id_col).alias("id")).distinct(),
+                   "trusted-documents")
+    range_bits = _range_bits(docs, text_col, chars_per_range)
+    block_docs, receivers = min(BLOCK_DOCS, 1 << (32 - range_bits)), (1 << range_bits) // RANGES_PER_RECEIVER
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, size = 0, 0
-        keys, ids, hashes = [], [], []
+        keys, trusted, hashes = [], [], []
 
         def block() -> Iterator[pa.RecordBatch]:
-            trusted = np.isin(np.array(ids, np.int64), shared.value)
-            rows = _block_rows((TaskContext.get().partitionId() << 24) + made, keys, hashes, trusted)
+            rows = _block_rows((TaskContext.get().partitionId() << 24) + made, keys, hashes, np.array(trusted), range_bits)
             while some := list(islice(rows, 256)):
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], names=names)
 
         for batch in batches:
-            for key, doc, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, is_trusted, text in zip(*(column.to_pylist() for column in batch.columns)):
                 keys.append(key)
-                ids.append(doc)
+                trusted.append(is_trusted)
                 hashes.append(ngram_hashes((text or "").encode().split()))
                 size += len(hashes[-1])
-                if size >= BLOCK_NGRAMS or len(keys) == BLOCK_DOCS:
+                if size >= BLOCK_NGRAMS or len(keys) == block_docs:
                     yield from block()
                     made, size = made + 1, 0
-                    keys, ids, hashes = [], [], []
+                    keys, trusted, hashes = [], [], []
         if keys:
             yield from block()
 
     names = [field.split()[0] for field in _SENT.split(", ")]
     kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.binary()))
-    sent = docs.select(_document_key(docs, id_col, text_col), F.xxhash64(id_col), text_col).mapInArrow(send, _SENT)
-    sums = (sent.repartitionById(RECEIVERS, F.pmod("range", F.lit(RECEIVERS)).cast("int")).sortWithinPartitions("range")
-            .mapInArrow(_receive, "block long, n_docs int, is_index boolean, parts array<binary>"))
+    texts = docs.select(_document_key(docs, id_col, text_col).alias("key"), F.xxhash64(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = texts.join(chosen.withColumn("trusted", F.lit(True)), "id", "left").select(
+        "key", F.coalesce("trusted", F.lit(False)), "text")
+    sums = (marked.mapInArrow(send, _SENT)
+            .repartitionById(receivers, F.pmod("range", F.lit(receivers)).cast("int")).sortWithinPartitions("range")
+            .mapInArrow(lambda batches: _receive(batches, docs_held), "block long, n int, kind string, parts array<binary>"))
     return (sums.groupBy("block").applyInArrow(_block_scores, "document_key long, log_ratio double")
             .groupBy("document_key").agg(F.max("log_ratio").alias("log_ratio")))
 

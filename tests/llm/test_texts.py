@@ -145,8 +145,12 @@ def test_ratios_equal_plain_counts(spark):
     rows = made_up_corpus(60, 500)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     trusted = {i for i, _ in rows if i % 4 > 1}
-    ratios = quality_rules.log_ratios(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id int"))
+    listed = spark.createDataFrame([(i,) for i in trusted], "doc_id int")
+    ratios = quality_rules.log_ratios(docs, listed)
     got = {r.doc_id: r.log_ratio for r in quality_rules.apply_rules(docs, ratios).collect()}
+    # More ranges, and tasks that hold the sums of few documents, as in a large corpus.
+    narrow = quality_rules.log_ratios(docs, listed, chars_per_range=60, docs_held=25)
+    assert {r.doc_id: r.log_ratio for r in quality_rules.apply_rules(docs, narrow).collect()} == pytest.approx(got, abs=1e-9)
     grams = {i: [*t.split(), *zip(t.split(), t.split()[1:])] for i, t in rows}
     n_all = Counter(g for i in grams for g in grams[i])
     n_trusted = Counter(g for i in trusted for g in grams[i])
