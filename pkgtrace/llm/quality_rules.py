@@ -47,6 +47,8 @@ BLOCK_NGRAMS = 6_000_000
 BLOCK_DOCS = 60_000
 # A receiver adds up the sums of so many documents over its ranges; those of others it sends range by range.
 DOCS_HELD = 8_000_000
+# Up to so many ids of trusted documents, some 80 MB, are sent to every executor.
+IDS_SENT = 2_000_000
 UNIT = 1 << 16  # log ratios are summed as whole numbers, so that their order does not matter
 _SENT = "range int, block long, n_all long, n_trusted long, n_trusted_docs int, parts array<binary>"
 
@@ -236,9 +238,11 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     the memory of a task and do not change the result.
     """
     same_type = F.col(id_col).cast(docs.schema[id_col].dataType)
-    # Stored first, so that the join knows how many there are.
-    chosen = store(trusted_ids.select(same_type.alias(id_col)).dropna().select(F.xxhash64(id_col).alias("id")).distinct(),
-                   "trusted-documents")
+    # Stored first, to count them: few ids are sent to all tasks, for many the texts are shuffled.
+    chosen = store(trusted_ids.select(same_type.alias(id_col)).dropna().select(F.xxhash64(id_col).alias("id")).distinct()
+                   .withColumn("trusted", F.lit(True)), "trusted-documents")
+    if chosen.count() <= IDS_SENT:
+        chosen = F.broadcast(chosen)
     range_bits = _range_bits(docs, text_col, chars_per_range)
     block_docs, receivers = min(BLOCK_DOCS, 1 << (32 - range_bits)), (1 << range_bits) // RANGES_PER_RECEIVER
 
@@ -267,7 +271,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     names = [field.split()[0] for field in _SENT.split(", ")]
     kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.binary()))
     texts = docs.select(_document_key(docs, id_col, text_col).alias("key"), F.xxhash64(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = texts.join(chosen.withColumn("trusted", F.lit(True)), "id", "left").select(
+    marked = texts.join(chosen, "id", "left").select(
         "key", F.coalesce("trusted", F.lit(False)), "text")
     sums = (marked.mapInArrow(send, _SENT)
             .repartitionById(receivers, F.pmod("range", F.lit(receivers)).cast("int")).sortWithinPartitions("range")
