@@ -15,6 +15,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -52,7 +53,7 @@ def _record(page_id, url: str | None, html: str | None, digest: str, refers_to,
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archive(out, records: Iterator[bytes]) -> int:
+def write_archive(out, records: Iterator[bytes], archive_bytes: int = ARCHIVE_BYTES) -> int:
     """Write records until the archive is full; returns how many were written."""
     first, size = [], 0
     for record in records:
@@ -72,7 +73,7 @@ def write_archive(out, records: Iterator[bytes]) -> int:
     for record in first:
         out.write(compressor.compress(record))
         count += 1
-    while size < ARCHIVE_BYTES and (record := next(records, None)) is not None:
+    while size < archive_bytes and (record := next(records, None)) is not None:
         out.write(compressor.compress(record))
         count, size = count + 1, size + len(record)
     return count
@@ -122,14 +123,17 @@ def _page_of(record_id: str | None) -> int | None:
     return int(number) if number else None
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000,
+                   archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write every page of ``pages`` (``page_id, url, html``) to archives in ``folder``.
 
     Among pages whose payloads are equal and have at least ``min_bytes``
     bytes, the one with the largest id is stored and the others refer to it.
     Repeated rows of that id are all stored; pages without an id refer to it
     too, and are stored if no page of the payload has one.  A null html is an
-    empty payload.  Returns ``path`` and ``records`` of every archive.
+    empty payload.  A task starts a new archive when one holds ``archive_bytes``
+    of records, before compression, and at least ``SAMPLE_BYTES``.  Returns
+    ``path`` and ``records`` of every archive.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     known = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("digest"))
@@ -147,18 +151,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000) -> Data
         while (first := next(records, None)) is not None:
             path = f"{folder}/pages-{task:05d}-{number:05d}.warc.zst"
             with new_file(path) as out:
-                count = write_archive(out, _chain(first, records))
+                # Not a generator with "yield from": dropped at a full archive, it would close ``records`` too.
+                count = write_archive(out, chain([first], records), archive_bytes)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [count]})
             number += 1
 
     return cut_lineage(rows.mapInArrow(write, "path string, records long"))
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)

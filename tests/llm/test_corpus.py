@@ -145,6 +145,14 @@ def test_archives_give_the_pages_back(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "none"))).count() == 0
 
 
+def test_a_task_with_several_archives_writes_every_page(spark, tmp_path):
+    html = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), warc.SAMPLE_BYTES // 4))
+    pages = spark.range(0, 18, 1, 1).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), html.alias("html"))
+    archives = warc.write_archives(pages.coalesce(1), str(tmp_path), archive_bytes=warc.SAMPLE_BYTES)
+    assert [r.records for r in archives.orderBy("path").collect()] == [4, 4, 4, 4, 2]
+    assert sorted(r.page_id for r in warc.read_archives(archives).select("page_id").collect()) == list(range(18))
+
+
 def test_damaged_records_are_errors():
     record = warc._record(1, "u", "text", "00" * 20, None, "2024-01-01T00:00:00Z")
     warc.parse_record(record)
