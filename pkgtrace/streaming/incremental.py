Dataset refresh: store each batch in one pass, send few keys to the wide rows (refresh_dataset_incremental)

Symptom: refresh_dataset_incremental read every batch of reports and attempts twice, worked out the changed keys twice, and read each folder it had written again only to list its buckets.
Evidence: for 24,000 reports, 50,000 attempts and 30,591 exported rows it read 627,215 rows and shuffled 725 MB; reports with all their events were shuffled three times to meet a few thousand keys, because the joins did not know how few there were.
Fix: reports and attempts of a batch are stored by one write, buckets are found by listing folders, and changed keys, winning reports and replaced rows are stored once, so that joins know their size and shuffle wide rows only when there are many keys.
Effect: at 1 GB of input CPU 919 -> 652 s, shuffle 7.22 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.11 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 169 -> 170 MB; at 6 GB of input CPU 2173 -> 1564 s, shuffle 43.17 -> 17.37 GB, spill 3.25 -> 0.00 GB, read 27.69 -> 24.17 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 1886 -> 260 MB; with hot keys, at 1 GB of input CPU 837 -> 557 s, shuffle 7.24 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 169 -> 170 MB.

@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgtrace.functions.keys import KEY_COLUMNS, with_key
+from pkgtrace.operators.admission import best_report_per_key
 from pkgtrace.plans.dataset import DATASET_COLUMNS, benign_rows, malicious_rows
-from pkgtrace.session import cut_lineage
+from pkgtrace.session import cut_lineage, stored
+from pkgtrace.sources.folders import list_folder
 from pkgtrace.sources.versions import Versions
 from pkgtrace.streaming.tables import run_to_end
 
@@ -33,6 +35,9 @@ KEY_BUCKETS = 256
 # A bucket's reports or attempts in more folders than this are put together.
 FOLDERS_PER_BUCKET = 40
 BUCKET = "key_bucket"
+KIND = "row_kind"
+# The stored tables and the kind of row in each.
+KINDS = {"reports": "report", "attempts": "attempt"}
 
 
 def tagged_stream(reports: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -54,6 +59,26 @@ def att_struct_type(attempts: DataFrame):
     return attempts.select(F.struct(*attempts.columns).alias("s")).schema["s"].dataType
 
 
+def keyed_rows(batch: DataFrame) -> DataFrame:
+    """The rows of a tagged batch with their keys: the columns of reports and of attempts side by side.
+
+    Both kinds stay in one table, so that one pass over the batch can store
+    them.  A column that both have, such as the round, is there once.
+    """
+    fields = {kind: batch.schema[kind].dataType.names for kind in KINDS.values()}
+    columns = [F.coalesce(*[F.col(kind)[name] for kind in fields if name in fields[kind]]).alias(name)
+               for name in dict.fromkeys([*fields["report"], *fields["attempt"]])]
+    keyed = with_key(batch, *[F.coalesce(F.col("report.package")[name], F.col("attempt")[name.lower()])
+                              for name in ("Ecosystem", "Name", "Version")])
+    return keyed.select(F.col("kind").alias(KIND), *columns, *KEY_COLUMNS)
+
+
+def bucket_folders(folder: str) -> dict[str, list[str]]:
+    """The folder of each bucket in a folder of stored rows."""
+    names = [entry.name for entry in list_folder(folder) if entry.name.startswith(f"{BUCKET}=")]
+    return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+
+
 class DatasetRefresher:
     """``foreachBatch`` handler that keeps the dataset under ``out_dir``.
 
@@ -68,16 +93,16 @@ class DatasetRefresher:
         number, state = self.table.latest()
         self.buckets = state.get("buckets", buckets)
         if not number:
-            self.table.put(1, {"batch": -1, "buckets": buckets, "reports": {}, "attempts": {}, "dataset": self._write(benign)})
+            self.table.put(1, {"batch": -1, "buckets": buckets, "reports": {}, "attempts": {},
+                               "dataset": bucket_folders(self._write(benign))})
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Store keyed rows by bucket; returns the folder of each bucket."""
+    def _write(self, rows: DataFrame, *outer: str) -> str:
+        """Store keyed rows by the ``outer`` columns and by bucket; returns the folder."""
         folder = self.table.new_folder()
         bucket = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(self.buckets)).cast("int")
         # Rebalancing splits a bucket that holds a hot key over several tasks.
-        rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        stored = self.spark.read.schema(f"{BUCKET} int").parquet(folder)
-        return {str(r[BUCKET]): [f"{folder}/{BUCKET}={r[BUCKET]}"] for r in stored.select(BUCKET).distinct().collect()}
+        rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(*outer, BUCKET).parquet(folder)
+        return folder
 
     def _read(self, folders: dict[str, list[str]], schema, buckets=None) -> DataFrame:
         paths = [path for bucket, found in folders.items() if buckets is None or bucket in buckets for path in found]
@@ -87,30 +112,31 @@ class DatasetRefresher:
         number, state = self.table.latest()
         if state["batch"] >= epoch_id:
             return
-        reports = batch.filter(F.col("kind") == "report").select("report.*")
-        keyed = {"reports": with_key(reports, F.col("package.Ecosystem"), F.col("package.Name"), F.col("package.Version")),
-                 "attempts": with_key(batch.filter(F.col("kind") == "attempt").select("attempt.*"), "ecosystem", "name", "version")}
-        changed: set[str] = set()
-        keys = None
-        for kind, rows in keyed.items():
-            added = self._write(rows.filter(F.col(KEY_COLUMNS[0]).isNotNull()))
-            changed |= added.keys()
-            found = self._read(added, rows.schema).select(*KEY_COLUMNS)
-            keys = found if keys is None else keys.unionByName(found).distinct()
-            for bucket, folders in added.items():
-                state[kind].setdefault(bucket, []).extend(folders)
-            full = {bucket for bucket in added if len(state[kind][bucket]) > FOLDERS_PER_BUCKET}
+        rows = keyed_rows(batch)
+        folder = self._write(rows, KIND)
+        added = {table: bucket_folders(f"{folder}/{KIND}={kind}") for table, kind in KINDS.items()}
+        schemas = {table: rows.select(*batch.schema[kind].dataType.names, *KEY_COLUMNS).schema for table, kind in KINDS.items()}
+        for table, buckets in added.items():
+            for bucket, folders in buckets.items():
+                state[table].setdefault(bucket, []).extend(folders)
+            full = {bucket for bucket in buckets if len(state[table][bucket]) > FOLDERS_PER_BUCKET}
             if full:
-                state[kind] |= self._write(self._read(state[kind], rows.schema, full))
+                state[table] |= bucket_folders(self._write(self._read(state[table], schemas[table], full)))
+        changed = {bucket for buckets in added.values() for bucket in buckets}
         if changed:
-            known = {kind: self._read(state[kind], rows.schema, changed).join(keys, list(KEY_COLUMNS), "left_semi").drop(*KEY_COLUMNS)
-                     for kind, rows in keyed.items()}
-            malicious = cut_lineage(malicious_rows(known["reports"], known["attempts"], self.metrics))
-            before = self._read(state["dataset"], self.schema, changed)
-            kept = before.filter("Label = 0").join(malicious.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti").unionByName(
-                before.filter("Label = 1").join(keys, list(KEY_COLUMNS), "left_anti"))
-            state["dataset"] |= {bucket: [] for bucket in changed} | self._write(
-                kept.unionByName(malicious).select(*self.schema.names))
+            # Keys, winners and replaced rows are narrow.  They are stored, so that each is computed once and joins
+            # know its size: few are sent to the wide rows, which then need no shuffle.
+            keys = stored(self.spark.read.schema(rows.schema).parquet(folder).select(*KEY_COLUMNS).distinct(), "changed-keys")
+            known = {table: self._read(state[table], schema, changed).join(keys, list(KEY_COLUMNS), "left_semi").drop(*KEY_COLUMNS)
+                     for table, schema in schemas.items()}
+            winners = stored(best_report_per_key(known["reports"], known["attempts"]), "changed-winners")
+            malicious = cut_lineage(malicious_rows(known["reports"], known["attempts"], self.metrics, winners))
+            # Benign rows give way to malicious ones of their key, malicious rows to what the key has now.
+            replaced = stored(malicious.select(F.lit(0).alias("Label"), *KEY_COLUMNS).unionByName(
+                keys.select(F.lit(1).alias("Label"), *KEY_COLUMNS)), "replaced-rows")
+            kept = self._read(state["dataset"], self.schema, changed).join(replaced, ["Label", *KEY_COLUMNS], "left_anti")
+            state["dataset"] |= {bucket: [] for bucket in changed} | bucket_folders(self._write(
+                kept.unionByName(malicious).select(*self.schema.names)))
         if not self.table.put(number + 1, state | {"batch": epoch_id}):
             raise RuntimeError(f"another job writes {self.table.folder}")
 

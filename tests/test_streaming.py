@@ -15,6 +15,7 @@ from pkgtrace.operators.advisories import advisory_keys
 from pkgtrace.operators.attempts import latest_local_attempts
 from pkgtrace.sources.reports import ingest_round_reports
 from pkgtrace.operators.reports import trace_quality
+from pkgtrace.plans.dataset import build_labelled_dataset
 from pkgtrace.streaming import admission as stream_admission
 from pkgtrace.streaming import incremental
 from pkgtrace.streaming.incremental import DatasetRefresher, refresh_dataset_incremental, tagged_stream
@@ -136,6 +137,41 @@ def test_a_batch_rewrites_the_buckets_of_its_keys_only(spark, small):
     assert refresher.table.latest() == (number + 1, after) and refresher.dataset().count() == rows
 
 
+def test_a_batch_is_read_once(spark, small):
+    tables = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("run_reports", "run_attempts", "export_reports", "attack_metrics")]
+    reports, attempts, export, metrics = tables
+    batch, seen = tagged_stream(reports, attempts), spark.sparkContext.accumulator(0)
+
+    def counted(arrow_batches):
+        for rows in arrow_batches:
+            seen.add(rows.num_rows)
+            yield rows
+
+    refresher = DatasetRefresher(spark, tempfile.mkdtemp(prefix="dataset-"), export, metrics, buckets=8)
+    refresher(batch.mapInArrow(counted, batch.schema), 0)
+    assert seen.value == reports.count() + attempts.count()
+
+
+def test_null_and_repeated_rows_refresh_as_in_a_full_build(spark, small):
+    tables = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("run_reports", "run_attempts", "export_reports", "attack_metrics")]
+    reports, attempts, export, metrics = tables
+
+    def odd(rows, seq, column):
+        nulls = rows.filter(F.col(seq) % 3 == 0).withColumn(column, F.lit(None).cast(rows.schema[column].dataType))
+        return rows.filter(F.col(seq) % 3 > 0).unionByName(nulls).unionByName(rows.filter(F.col(seq) % 3 == 1))
+
+    reports = odd(reports, "report_id", "package").withColumn(
+        "package", F.when(F.col("report_id") % 5 > 0, F.col("package")).otherwise(F.col("package").withField("Version", F.lit(None))))
+    attempts, export = odd(attempts, "attempt_seq", "version"), odd(export, "row_number", "package")
+    refresher = DatasetRefresher(spark, tempfile.mkdtemp(prefix="dataset-"), export, metrics, buckets=8)
+    refresher(tagged_stream(reports.limit(0), attempts), 0)
+    refresher(tagged_stream(reports, attempts.limit(0)), 1)
+    refresher(tagged_stream(reports.limit(0), attempts.limit(0)), 2)
+    expected = build_labelled_dataset(reports, attempts, export, metrics)
+    assert expected.filter("Label = 1").count()
+    assert _rows(refresher.dataset(), expected.columns) == _rows(expected, expected.columns)
+
+
 def test_incremental_refresh_equals_full_build(spark, small, monkeypatch):
     monkeypatch.setattr(incremental, "FOLDERS_PER_BUCKET", 2)
     reports = spark.read.parquet(f"{small}/run_reports.parquet")
