@@ -118,8 +118,10 @@ def _block_rows(block: int, keys: list[int], hashes: list[np.ndarray], trusted:
     """What a block of documents sends: its totals to each receiver, its documents to one, its hashes by range."""
     ranges, place_bits = 1 << range_bits, 32 - range_bits
     receivers = ranges // RANGES_PER_RECEIVER
-    order = np.argsort(~trusted, kind="stable")  # trusted documents come first
-    sizes = np.array([len(hashes[i]) for i in order], np.int64)
+    sizes = np.array([len(found) for found in hashes], np.int64)
+    # Trusted documents come first.  Among equals long ones do: they hold most words, and low places compress better.
+    order = np.lexsort((-sizes, ~trusted))
+    sizes = sizes[order]
     n_trusted_docs = int(trusted.sum())
     totals = int(sizes.sum()), int(sizes[:n_trusted_docs].sum())
     for receiver in range(receivers):

@@ -161,6 +161,21 @@ def test_ratios_equal_plain_counts(spark):
         assert got[i] == pytest.approx(expected, abs=1e-4)
 
 
+def test_long_documents_get_the_low_places_however_they_arrive():
+    random = np.random.default_rng(7)
+    hashes = [random.integers(0, 1 << 63, n).astype(np.uint64) for n in range(400)]
+    trusted = np.arange(400) % 3 == 0
+
+    def sent(order: np.ndarray) -> list[tuple]:
+        return list(quality_rules._block_rows(0, order.tolist(), [hashes[i] for i in order], trusted[order], 10))
+
+    rows = sent(np.arange(400))
+    assert rows == sent(random.permutation(400))
+    (parts,) = [row[-1] for row in rows if row[0] < 0 and row[-1]]
+    sizes = quality_rules.unpacked(parts[8:], 400, np.int64)
+    assert sizes.tolist() == [*range(399, -1, -3), *(n for n in range(399, -1, -1) if n % 3)]
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(50_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.floor(F.col("id") / 2)).alias("text"))
     ratios = quality_rules.log_ratios(docs, docs)  # all are trusted, and each word stands in one other document
